@@ -11,24 +11,29 @@ from quotelake.operators.headlines import with_timestamp
 from quotelake.operators.polls import rejection_reason
 from quotelake.sources.bronze import folder_date
 
-# Validity rules for flattened quote rows: name and failing condition.
-QUOTE_RULES = (
-    ("null_price", F.col("price").isNull()),
-    ("non_positive_price", F.col("price") <= 0),
-    ("null_time", F.col("last_updated_at").isNull()),
-    ("future_time", F.col("last_updated_at") - F.unix_seconds("ingested_at") > 300),
-    ("zero_market_cap", F.col("market_cap") == 0),
-    ("null_volume", F.col("volume_24h").isNull()),
-)
+# Validity rules for flattened quote rows, in report order.
+QUOTE_RULE_NAMES = ("null_price", "non_positive_price", "null_time", "future_time", "zero_market_cap", "null_volume")
+FUTURE_TOLERANCE_SECONDS = 300
+
+
+def quote_rules() -> list[tuple[str, F.Column]]:
+    """(rule name, failing condition) pairs; future_time compares exact microseconds."""
+    future = (F.col("last_updated_at") * F.lit(1_000_000) - F.unix_micros("ingested_at")
+              > F.lit(FUTURE_TOLERANCE_SECONDS * 1_000_000))
+    return [
+        ("null_price", F.col("price").isNull()),
+        ("non_positive_price", F.col("price") <= 0),
+        ("null_time", F.col("last_updated_at").isNull()),
+        ("future_time", future),
+        ("zero_market_cap", F.col("market_cap") == 0),
+        ("null_volume", F.col("volume_24h").isNull()),
+    ]
 
 
 def validate_ticks(ticks: DataFrame) -> DataFrame:
     """One row per distinct failing (poll_id, coin_id, rule)."""
-    # future_time compares exact seconds: last_updated_at - ingested_at > 300 s.
-    future = F.col("last_updated_at") * F.lit(1_000_000) - F.unix_micros("ingested_at") > F.lit(300_000_000)
-    rules = [(n, c) for n, c in QUOTE_RULES if n != "future_time"] + [("future_time", future)]
     failing = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in quote_rules()]),
         lambda r: r.isNotNull(),
     )
     return ticks.select("poll_id", "coin_id", F.explode(failing).alias("rule")).distinct()
