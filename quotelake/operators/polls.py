@@ -126,6 +126,7 @@ def landing_rows(polls: DataFrame) -> DataFrame:
         utc_date(F.col("ingested_at")).alias("ingest_date"),
         F.concat(F.lit("market_data_"), F.date_format("ingested_at", "HHmmss")).alias("batch_name"),
         F.col("body").alias("payload"),
+        "vs_currency",
     )
 
 

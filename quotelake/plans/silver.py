@@ -114,3 +114,52 @@ def silver_headlines(spark: SparkSession, data_dir: str, out_path: str | None =
         return rows
     sinks.replace_table(rows, out_path)
     return spark.read.parquet(out_path)
+
+
+SILVER_KEY = ["coin_id", "timestamp"]
+SILVER_ORDER = ["ingested_at", "poll_id"]
+SILVER_COLUMNS = ["coin_id", *Q.QUOTE_VALUES, "timestamp", "poll_id", "ingested_at"]
+
+
+def _with_quote_date(df: DataFrame) -> DataFrame:
+    from quotelake.functions.times import utc_date
+
+    return df.withColumn("quote_date", utc_date(F.col("timestamp")))
+
+
+def write_silver_table(quotes: DataFrame, path: str) -> None:
+    """Store deduplicated quotes partitioned by the UTC date of their quote time."""
+    sinks.replace_table(_with_quote_date(quotes.select(*SILVER_COLUMNS)), path, ["quote_date"])
+
+
+def upsert_quotes(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str) -> None:
+    """Merge a batch of quote rows into the stored table by (coin_id, timestamp).
+
+    A batch row replaces the stored row when its (ingested_at, poll_id) is greater; unseen
+    keys are inserted. Only the quote dates present in the batch are read and rewritten:
+    the merged dates are staged first, then swapped in with a dynamic partition overwrite,
+    so the stored table is never read and written by the same job. Merging the same batch
+    again changes nothing.
+    """
+    incoming = _with_quote_date(Q.latest_per_key(batch.select(*SILVER_COLUMNS), SILVER_KEY, SILVER_ORDER,
+                                                 list(Q.QUOTE_VALUES)))
+    dates = incoming.select(F.col("quote_date").alias("_batch_date")).distinct()
+    table = spark.read.parquet(path)
+    stored = table.join(dates, table["quote_date"].eqNullSafe(dates["_batch_date"]), "left_semi")
+    merged = Q.merge_latest(stored.drop("quote_date"), incoming.drop("quote_date"), SILVER_KEY, SILVER_ORDER,
+                            list(Q.QUOTE_VALUES))
+    sinks.replace_table(_with_quote_date(merged), staging_dir, ["quote_date"])
+    sinks.replace_partitions(spark.read.parquet(staging_dir), path, ["quote_date"])
+
+
+def upsert_silver_quotes(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01 00:00:00",
+                         table_dir: str | None = None) -> DataFrame:
+    """Builds silver from quotes received before ``cutoff`` (UTC), then merges the rest in as one batch."""
+    ensure_utc(spark)
+    base = table_dir or run_dir(spark, "silver")
+    path, staging = f"{base}/quotes", f"{base}/_staging"
+    usd = Q.usd_ticks(tables.quote_ticks(spark, data_dir))
+    before = F.col("ingested_at") < F.to_utc_timestamp(F.lit(cutoff), "UTC")
+    write_silver_table(Q.latest_per_key(usd.where(before), SILVER_KEY, SILVER_ORDER, list(Q.QUOTE_VALUES)), path)
+    upsert_quotes(spark, path, usd.where(~before), staging)
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)
