@@ -132,24 +132,20 @@ def write_silver_table(quotes: DataFrame, path: str) -> None:
     sinks.replace_table(_with_quote_date(quotes.select(*SILVER_COLUMNS)), path, ["quote_date"])
 
 
+def _latest_quotes(rows: DataFrame) -> DataFrame:
+    latest = Q.latest_per_key(rows.select(*SILVER_COLUMNS), SILVER_KEY, SILVER_ORDER, list(Q.QUOTE_VALUES))
+    return _with_quote_date(latest.select(*SILVER_COLUMNS))
+
+
 def upsert_quotes(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str) -> None:
     """Merge a batch of quote rows into the stored table by (coin_id, timestamp).
 
     A batch row replaces the stored row when its (ingested_at, poll_id) is greater; unseen
-    keys are inserted. Only the quote dates present in the batch are read and rewritten:
-    the merged dates are staged first, then swapped in with a dynamic partition overwrite,
-    so the stored table is never read and written by the same job. Merging the same batch
-    again changes nothing.
+    keys are inserted. Only the quote dates present in the batch are read and rewritten.
+    Merging the same batch again changes nothing.
     """
-    incoming = _with_quote_date(Q.latest_per_key(batch.select(*SILVER_COLUMNS), SILVER_KEY, SILVER_ORDER,
-                                                 list(Q.QUOTE_VALUES)))
-    dates = incoming.select(F.col("quote_date").alias("_batch_date")).distinct()
-    table = spark.read.parquet(path)
-    stored = table.join(dates, table["quote_date"].eqNullSafe(dates["_batch_date"]), "left_semi")
-    merged = Q.merge_latest(stored.drop("quote_date"), incoming.drop("quote_date"), SILVER_KEY, SILVER_ORDER,
-                            list(Q.QUOTE_VALUES))
-    sinks.replace_table(_with_quote_date(merged), staging_dir, ["quote_date"])
-    sinks.replace_partitions(spark.read.parquet(staging_dir), path, ["quote_date"])
+    incoming = _latest_quotes(batch)
+    sinks.merge_partitions(incoming, path, lambda rows: _latest_quotes(rows), "quote_date", staging_dir)
 
 
 def upsert_silver_quotes(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01 00:00:00",

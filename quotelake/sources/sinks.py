@@ -52,3 +52,38 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def merge_partitions(incoming: DataFrame, path: str, combine, partition_col: str, staging_dir: str) -> None:
+    """Merge rows into a table partitioned by ``partition_col``, rewriting only touched partitions.
+
+    ``combine`` reduces the union of stored and incoming rows to the merged rows (for
+    example one row per key, the latest winning); it must be idempotent so that merging
+    the same rows twice changes nothing. The merged partitions are staged in
+    ``staging_dir`` (a fresh folder owned by this call) and then swapped in with a dynamic
+    partition overwrite, so the table is never read and overwritten by one job.
+    """
+    from pyspark.sql import functions as F
+
+    spark = incoming.sparkSession
+    if not committed(spark, path):
+        replace_table(combine(incoming), path, [partition_col])
+        return
+    part_type = incoming.schema[partition_col].dataType
+    touched = incoming.select(F.col(partition_col).alias("_touched")).distinct()
+    table = spark.read.parquet(path)
+    table = table.withColumn(partition_col, F.col(partition_col).cast(part_type))
+    stored = table.join(touched, table[partition_col].eqNullSafe(touched["_touched"]), "left_semi")
+    merged = combine(stored.unionByName(incoming.select(*table.columns)))
+    replace_table(merged, staging_dir, [partition_col])
+    replace_partitions(spark.read.parquet(staging_dir), path, [partition_col])
+    remove_own_folder(spark, staging_dir)
