@@ -90,3 +90,10 @@ def asof_price_at_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_reaction_after_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price move of each mentioned asset from the headline to about an hour later."""
     return N.price_reaction(_scored(spark, data_dir), _quotes(spark, data_dir), _assets(spark, data_dir))
+
+
+def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines grouped into threads of strongly overlapping word sets."""
+    from quotelake.operators.threads import story_threads as threads
+
+    return threads(tables.raw_headlines(spark, data_dir))
