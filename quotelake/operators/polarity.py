@@ -32,51 +32,39 @@ from quotelake.functions.text import word_tokens
 MAX_INLINE_WORDS = 5000
 
 
-def lexicon_size(lexicon: DataFrame) -> int:
-    return lexicon.count()
-
-
-def _inline_maps(lexicon: DataFrame) -> tuple[Column, Column]:
-    rows = lexicon.select("word", "kind", "weight").where(F.col("word").isNotNull()).collect()
-    words = [r["word"] for r in rows]
-    kinds = F.map_from_arrays(F.array(*[F.lit(w) for w in words]), F.array(*[F.lit(r["kind"]) for r in rows]))
-    weights = F.map_from_arrays(
-        F.array(*[F.lit(w) for w in words]), F.array(*[F.lit(float(r["weight"])).cast("double") for r in rows])
-    )
+def _inline_lexicon(rows) -> Column:
+    """Lexicon rows as one literal ``map<word, struct<kind, weight>>``."""
     if not rows:
-        empty_k = F.create_map().cast("map<string,string>")
-        return empty_k, F.create_map().cast("map<string,double>")
-    return kinds, weights
-
-
-def _hit_structs(tokens: Column, kinds: Column, weights: Column) -> Column:
-    """array<struct<word, value, negated>> of the hits of a token array, in order."""
+        return F.create_map().cast("map<string,struct<kind:string,weight:double>>")
+    return F.map_from_arrays(
+        F.array(*[F.lit(r["word"]) for r in rows]),
+        F.array(*[F.struct(F.lit(r["kind"]).alias("kind"), F.lit(float(r["weight"])).cast("double").alias("weight"))
+                  for r in rows]),
+    )
 
-    def at(i: Column) -> Column:
-        return F.when(i >= 0, F.try_element_at(tokens, i + 1))
 
-    def kind_of(t: Column) -> Column:
-        return F.try_element_at(kinds, t)
+def _hit_structs(tokens: Column, entries: Column) -> Column:
+    """array<struct<word, value, negated>> of the hits, given tokens and their lexicon entries."""
 
-    def weight_of(t: Column) -> Column:
-        return F.try_element_at(weights, t)
+    def entry_at(i: Column) -> Column:
+        return F.when(i >= 0, F.try_element_at(entries, i + 1))
 
-    def one(t: Column, i: Column) -> Column:
-        prev = at(i - 1)
-        intensified = F.coalesce(kind_of(prev) == "intensifier", F.lit(False))
+    def one(e: Column, i: Column) -> Column:
+        prev = entry_at(i - 1)
+        intensified = F.coalesce(prev["kind"] == "intensifier", F.lit(False))
         base = F.when(
-            intensified, F.least(F.greatest(weight_of(t) * weight_of(prev), F.lit(-1.0)), F.lit(1.0))
-        ).otherwise(weight_of(t))
-        neg_tok = F.when(intensified, at(i - 2)).otherwise(prev)
-        negated = F.coalesce(kind_of(neg_tok) == "negator", F.lit(False))
+            intensified, F.least(F.greatest(e["weight"] * prev["weight"], F.lit(-1.0)), F.lit(1.0))
+        ).otherwise(e["weight"])
+        neg = F.when(intensified, entry_at(i - 2)).otherwise(prev)
+        negated = F.coalesce(neg["kind"] == "negator", F.lit(False))
         return F.struct(
-            t.alias("word"),
+            F.element_at(tokens, i + 1).alias("word"),
             F.when(negated, base * F.lit(-0.5)).otherwise(base).alias("value"),
             negated.alias("negated"),
-            (kind_of(t) == "polarity").alias("is_hit"),
+            F.coalesce(e["kind"] == "polarity", F.lit(False)).alias("is_hit"),
         )
 
-    return F.filter(F.transform(tokens, one), lambda h: F.coalesce(h["is_hit"], F.lit(False)))
+    return F.filter(F.transform(entries, one), lambda h: h["is_hit"])
 
 
 def _mean_score(hits: Column) -> Column:
@@ -89,21 +77,23 @@ class Scorer:
 
     def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         self.lexicon = lexicon.select("word", "kind", "weight")
-        self.inline = lexicon_size(self.lexicon) <= max_inline
+        # One bounded read doubles as the size check: at most max_inline + 1 rows reach the driver.
+        sample = self.lexicon.where(F.col("word").isNotNull()).limit(max_inline + 1).collect()
+        self.inline = len(sample) <= max_inline
         if self.inline:
-            self.kinds, self.weights = _inline_maps(self.lexicon)
-
-    def hits(self, text: Column) -> Column:
-        """The hit structs of a text column (inline path only)."""
-        return _hit_structs(word_tokens(text), self.kinds, self.weights)
+            self.entries = _inline_lexicon(sample)
 
-    def score_column(self, text: Column) -> Column:
-        return _mean_score(self.hits(text))
+    def _with_hits(self, df: DataFrame, text_col: str) -> DataFrame:
+        """Adds ``_hits``; tokens and their lexicon entries are materialised once per row."""
+        staged = df.withColumn("_toks", word_tokens(F.col(text_col)))
+        staged = staged.withColumn("_lex", F.transform("_toks", lambda t: F.try_element_at(self.entries, t)))
+        return staged.withColumn("_hits", _hit_structs(F.col("_toks"), F.col("_lex"))).drop("_toks", "_lex")
 
     def score(self, df: DataFrame, text_col: str = "title", out_col: str = "sentiment_score") -> DataFrame:
         """Adds ``out_col``, the polarity of ``text_col`` (0.0 for NULL text)."""
         if self.inline:
-            return df.withColumn(out_col, self.score_column(F.col(text_col)))
+            scored = self._with_hits(df, text_col).withColumn(out_col, _mean_score(F.col("_hits")))
+            return scored.drop("_hits")
         scores = self.score_texts_joined(df.select(F.col(text_col).alias("_text")).distinct())
         joined = df.join(scores, df[text_col].eqNullSafe(scores["_text"]), "left").drop("_text")
         return joined.withColumn(out_col, F.coalesce(F.col("_score"), F.lit(0.0).cast("float"))).drop("_score")
@@ -111,7 +101,7 @@ class Scorer:
     def token_hits(self, df: DataFrame, text_col: str = "title") -> DataFrame:
         """One row per hit: the frame's columns plus word, value and negated."""
         if self.inline:
-            return df.select("*", F.explode(self.hits(F.col(text_col))).alias("_h")).select(
+            return self._with_hits(df, text_col).select("*", F.explode("_hits").alias("_h")).select(
                 *df.columns, F.col("_h.word").alias("word"), F.col("_h.value").alias("value"),
                 F.col("_h.negated").alias("negated")
             )
