@@ -30,7 +30,15 @@ def thread_nodes(records: DataFrame, min_tokens: int = 3) -> DataFrame:
 
 
 def similar_pairs(nodes: DataFrame, num: int = 3, den: int = 5) -> DataFrame:
-    """(a, b) with a < b and Jaccard(toks_a, toks_b) >= num/den, exactly."""
+    """(a, b) with a < b and Jaccard(toks_a, toks_b) >= num/den, exactly.
+
+    Join conditions, all on scalar columns, reject most candidates before any array work:
+    sizes must satisfy num * larger <= den * smaller, and the positional bound must hold
+    at the shared token (at positions i and j, at most 1 + min(n_a-1-i, n_b-1-j) tokens
+    can be shared from there on, and Jaccard >= t needs an overlap of at least
+    t / (1 + t) * (n_a + n_b)). The bound is exact at a pair's first shared token, the
+    only occurrence kept.
+    """
     pairs = nodes.select("norm", F.explode("toks").alias("tok"))
     freq = pairs.groupBy("tok").agg(F.count("*").alias("df"))
     ordered = pairs.join(freq, "tok").groupBy("norm").agg(
@@ -44,22 +52,37 @@ def similar_pairs(nodes: DataFrame, num: int = 3, den: int = 5) -> DataFrame:
         F.transform("_o", lambda x: x["tok"]).alias("toks"),
         F.transform(F.slice("_o", F.lit(1), prefix_len), lambda x: x["tok"]).alias("prefix"),
     )
-    keyed = sets.select("*", F.explode("prefix").alias("ptok"))
-    left = keyed.select(*[F.col(c).alias(f"a_{c}") for c in ("norm", "n", "toks", "prefix", "ptok")])
-    right = keyed.select(*[F.col(c).alias(f"b_{c}") for c in ("norm", "n", "toks", "prefix", "ptok")])
-    cand = left.join(right, (F.col("a_ptok") == F.col("b_ptok")) & (F.col("a_norm") < F.col("b_norm")))
-    sizes_ok = (F.lit(num) * F.greatest("a_n", "b_n") <= F.lit(den) * F.least("a_n", "b_n"))
+    keyed = sets.select("norm", "n", F.posexplode("prefix").alias("pos", "ptok"))
+    left = keyed.select(*[F.col(c).alias(f"a_{c}") for c in ("norm", "n", "pos", "ptok")])
+    right = keyed.select(*[F.col(c).alias(f"b_{c}") for c in ("norm", "n", "pos", "ptok")])
+    a_n, b_n = F.col("a_n"), F.col("b_n")
+    sizes_ok = F.lit(num) * F.greatest(a_n, b_n) <= F.lit(den) * F.least(a_n, b_n)
+    reach = F.lit(1) + F.least(a_n - F.lit(1) - F.col("a_pos"), b_n - F.lit(1) - F.col("b_pos"))
+    position_ok = F.lit(num + den) * reach >= F.lit(num) * (a_n + b_n)
+    cand = left.join(
+        right,
+        (F.col("a_ptok") == F.col("b_ptok")) & (F.col("a_norm") < F.col("b_norm")) & sizes_ok & position_ok,
+    ).select("a_norm", "b_norm", "a_ptok")
+    full = sets.select("norm", "n", "toks", "prefix")
+    cand = cand.join(full.select(*[F.col(c).alias(f"a_{c}") for c in full.columns]), "a_norm")
+    cand = cand.join(full.select(*[F.col(c).alias(f"b_{c}") for c in full.columns]), "b_norm")
     first_shared = F.element_at(F.array_intersect("a_prefix", "b_prefix"), 1) == F.col("a_ptok")
-    cand = cand.where(sizes_ok & first_shared)
     inter = F.size(F.array_intersect("a_toks", "b_toks"))
     union = F.col("a_n") + F.col("b_n") - inter
-    return cand.where(F.lit(den) * inter >= F.lit(num) * union).select(
+    return cand.where(first_shared & (F.lit(den) * inter >= F.lit(num) * union)).select(
         F.col("a_norm").alias("a"), F.col("b_norm").alias("b")
     )
 
 
 def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label): label is the smallest node of the node's connected component."""
+    """(node, label): label is the smallest node of the node's connected component.
+
+    Each round every node takes the smallest label among itself and its neighbours, then
+    jumps to its label's label (pointer jumping), which shortens label chains
+    geometrically; rounds repeat until no label changes. Labels never leave a component
+    and only decrease, so the fixpoint is each component's minimum. Each round's labels
+    are checkpointed to the shared folder, so a lost executor recomputes one round.
+    """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
@@ -67,12 +90,16 @@ def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     labels = cut_lineage(vertices.select(F.col("norm").alias("node"), F.col("norm").alias("label")))
     while True:
         offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        merged = cut_lineage(merged)
-        changed = merged.join(labels.withColumnRenamed("label", "old"), "node").where(
+        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        hop = step.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
+        jumped = step.join(hop, step["label"] == hop["_via"]).select(
+            "node", F.least("label", "_via_label").alias("label")
+        )
+        jumped = cut_lineage(jumped)
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") < F.col("old")
         ).limit(1).count()
-        labels = merged
+        labels = jumped
         if changed == 0:
             return labels
 

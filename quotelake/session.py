@@ -60,7 +60,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    # Cached while checkpointing, so the plan runs once for both the count and the write.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def local_session(app: str = "quotelake", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
