@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import epoch_utc_date, seconds_between, utc_date, utc_hour
+from quotelake.operators.ranking import nearest_rank_percentiles
 
 LAG_BUCKET_LIMITS = (("le_5m", 300), ("le_1h", 3600), ("le_1d", 86400))
 
@@ -153,19 +154,16 @@ def feed_lags(ticks: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank(col: str, p: float):
-    """Exact nearest-rank percentile: the value at position ceil(p * n) in ascending order."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
-
-
 def feed_lag_percentiles(ticks: DataFrame) -> DataFrame:
-    """Exact nearest-rank median and 95th percentile of receipt delay per asset."""
-    return feed_lags(ticks).groupBy("coin_id").agg(
-        F.count("*").alias("n"),
-        nearest_rank("lag_s", 0.5).alias("p50_lag_s"),
-        nearest_rank("lag_s", 0.95).alias("p95_lag_s"),
-        F.max("lag_s").alias("max_lag_s"),
-    )
+    """Exact nearest-rank median and 95th percentile of receipt delay per asset.
+
+    An asset's lags are ranked across many tasks (see ``operators.ranking``), so a hot
+    asset is never gathered in one place.
+    """
+    lags = feed_lags(ticks)
+    pct = nearest_rank_percentiles(lags, ["coin_id"], "lag_s", {"p50_lag_s": 0.5, "p95_lag_s": 0.95})
+    top = lags.groupBy("coin_id").agg(F.max("lag_s").alias("max_lag_s"))
+    return pct.join(top, "coin_id").select("coin_id", "n", "p50_lag_s", "p95_lag_s", "max_lag_s")
 
 
 def approx_feed_lag_percentiles(ticks: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -226,12 +224,12 @@ def missing_days(quotes: DataFrame) -> DataFrame:
 def price_anomalies(quotes: DataFrame, tolerance: float = 0.2) -> DataFrame:
     """Quotes more than ``tolerance`` away from the asset's lower-median price that day.
 
-    The median is per (asset, day), a group bounded by the quote grid of one day.
+    The lower median per (asset, day) is the exact nearest-rank value.
     """
     rows = priced(quotes).select("coin_id", "timestamp", "price_usd").withColumn(
         "calc_date", utc_date(F.col("timestamp"))
     )
-    med = rows.groupBy("coin_id", "calc_date").agg(nearest_rank("price_usd", 0.5).alias("day_median"))
+    med = nearest_rank_percentiles(rows, ["coin_id", "calc_date"], "price_usd", {"day_median": 0.5}).drop("n")
     flagged = rows.join(med, ["coin_id", "calc_date"]).where(
         (F.col("price_usd") <= 0)
         | (F.abs(F.col("price_usd") - F.col("day_median")) > F.lit(tolerance) * F.abs(F.col("day_median")))

@@ -133,18 +133,16 @@ def landing_rows(polls: DataFrame) -> DataFrame:
 def cross_rates(polls: DataFrame) -> DataFrame:
     """Per UTC day, the EUR/USD rate implied by polls quoting both currencies.
 
-    Lower median = the value at position ceil(n/2); computed with ``percentile_disc``-style
-    exact ranking inside Spark's sort-based aggregate.
+    Lower median = the value at position ceil(n/2), ranked exactly across tasks.
     """
+    from quotelake.operators.ranking import nearest_rank_percentiles
+
     both = usable_polls(polls.where(F.col("vs_currency") == "usd,eur"))
     entries = object_entries(both.select("ingested_at", "snapshot"))
     usd = J.number_field(F.col("entry"), "usd")
     eur = J.number_field(F.col("entry"), "eur")
     rates = entries.select(utc_date(F.col("ingested_at")).alias("day"), (eur / usd).alias("rate"),
                            usd.alias("usd"), eur.alias("eur")).where((F.col("usd") > 0) & (F.col("eur") > 0))
-    return rates.groupBy("day").agg(
-        F.count("*").alias("n_pairs"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rate)").alias("median_rate"),
-        F.min("rate").alias("min_rate"),
-        F.max("rate").alias("max_rate"),
-    )
+    med = nearest_rank_percentiles(rates, ["day"], "rate", {"median_rate": 0.5})
+    spread = rates.groupBy("day").agg(F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
+    return med.join(spread, "day").select("day", F.col("n").alias("n_pairs"), "median_rate", "min_rate", "max_rate")

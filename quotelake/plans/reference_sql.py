@@ -221,8 +221,8 @@ FEED_LAG_PERCENTILES_SQL = f"""
 WITH r AS (SELECT coin_id, lag_s, row_number() OVER (PARTITION BY coin_id ORDER BY lag_s) AS k,
                   count(*) OVER (PARTITION BY coin_id) AS n FROM {_LAGS})
 SELECT coin_id, max(n) AS n,
-       max(lag_s) FILTER (WHERE k = CAST(ceil(0.5 * n) AS BIGINT)) AS p50_lag_s,
-       max(lag_s) FILTER (WHERE k = CAST(ceil(0.95 * n) AS BIGINT)) AS p95_lag_s,
+       max(lag_s) FILTER (WHERE k = (n + 1) // 2) AS p50_lag_s,
+       max(lag_s) FILTER (WHERE k = (19 * n + 19) // 20) AS p95_lag_s,
        max(lag_s) AS max_lag_s
 FROM r GROUP BY coin_id
 """
@@ -247,7 +247,7 @@ WITH q AS (SELECT coin_id, "timestamp", price_usd, {_utc_date('"timestamp"')} AS
            FROM ({DEDUPE_QUOTES_SQL}) WHERE "timestamp" IS NOT NULL AND price_usd IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY coin_id, calc_date ORDER BY price_usd) AS k,
              count(*) OVER (PARTITION BY coin_id, calc_date) AS n FROM q),
-m AS (SELECT coin_id, calc_date, max(price_usd) FILTER (WHERE k = CAST(ceil(n / 2) AS BIGINT)) AS day_median FROM r GROUP BY 1, 2)
+m AS (SELECT coin_id, calc_date, max(price_usd) FILTER (WHERE k = (n + 1) // 2) AS day_median FROM r GROUP BY 1, 2)
 SELECT q.coin_id, q."timestamp", q.price_usd, m.day_median,
        CASE WHEN m.day_median <> 0 THEN q.price_usd / m.day_median - 1 END AS deviation
 FROM q JOIN m USING (coin_id, calc_date)
@@ -361,7 +361,7 @@ WITH r AS (
   WHERE p.vs_currency = 'usd,eur' AND NOT starts_with(e.key, '_') AND json_type(e.value) = 'OBJECT'
     AND {_num('e.value', 'usd')} > 0 AND {_num('e.value', 'eur')} > 0),
 k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rate) AS k, count(*) OVER (PARTITION BY day) AS n FROM r)
-SELECT day, max(n) AS n_pairs, max(rate) FILTER (WHERE k = CAST(ceil(n / 2) AS BIGINT)) AS median_rate,
+SELECT day, max(n) AS n_pairs, max(rate) FILTER (WHERE k = (n + 1) // 2) AS median_rate,
        min(rate) AS min_rate, max(rate) AS max_rate
 FROM k GROUP BY day
 """
