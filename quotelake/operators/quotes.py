@@ -16,12 +16,35 @@ from quotelake.functions.times import epoch_seconds_to_ts, utc_date
 QUOTE_VALUES = ("price_usd", "market_cap", "volume_24h")
 
 
+def _packed_order(df: DataFrame, order: list[str]):
+    """A single DECIMAL(38,0) that orders like (timestamp, bigint), or None for other orderings.
+
+    Microseconds (16 digits) times 10^20 plus the bigint shifted to be non-negative
+    (at most 20 digits) fits in 38 digits. A fixed-width key lets Spark use hash-based
+    partial aggregation instead of sorting every row.
+    """
+    types = dict(df.dtypes)
+    if len(order) != 2 or types.get(order[0]) != "timestamp" or types.get(order[1]) != "bigint":
+        return None
+    scale = F.expr("CAST(100000000000000000000 AS DECIMAL(38,0))")
+    shift = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
+    return (F.unix_micros(order[0]).cast("decimal(38,0)") * scale
+            + (F.col(order[1]).cast("decimal(38,0)") + shift))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` tuple (then greatest values).
+    """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    NULL keys form their own group. The aggregate is associative, so it is computed
-    partially before the shuffle.
+    NULL keys form their own group. Rows that tie on the whole order tuple are copies,
+    so any of them is the survivor. The aggregate is associative and computed partially
+    before the shuffle: with a (timestamp, bigint) ordering as a hash aggregate over a
+    packed key, otherwise as a max over a struct led by the ordering columns.
     """
+    packed = _packed_order(df, order)
+    if packed is not None:
+        keyed = df.withColumn("_order", packed)
+        agg = keyed.groupBy(*keys).agg(*[F.max_by(c, "_order").alias(c) for c in order + values])
+        return agg.select(*keys, *order, *values)
     winner = F.max(F.struct(*[F.col(c) for c in order + values])).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + values])
 

@@ -25,13 +25,18 @@ MARKET_BATCH = r"market_data_(\d{2})(\d{2})(\d{2})"
 def land_new(df: DataFrame, path: str, keys: list[str], partition_by: str = "ingest_date") -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not yet landed under ``path``.
 
+    A record's landing date follows from the record itself, so only the landed
+    partitions of the dates in ``df`` are read to find keys already landed.
     Returns the rows that were appended (lazily re-derivable from ``df``).
     """
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, path):
-        landed = spark.read.schema(df.select(*keys).schema).json(path).select(*keys).distinct()
-        fresh = df.join(landed, keys, "left_anti")
+        cols = [partition_by, *[k for k in keys if k != partition_by]]
+        landed = spark.read.schema(df.select(*cols).schema).json(path).select(*cols)
+        dates = df.select(partition_by).distinct()
+        landed = landed.join(dates, partition_by, "left_semi").distinct()
+        fresh = df.join(landed, cols, "left_anti")
     if not fresh.isEmpty():
         fresh.write.mode("append").partitionBy(partition_by).json(path)
     return fresh
