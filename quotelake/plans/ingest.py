@@ -89,12 +89,18 @@ def heading_extraction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_quote_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_quote_snapshots(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """One row per parseable snapshot file with path-derived ingest date and batch time.
 
-    The count of unparseable files is available from ``operators.files.count_unparseable_snapshots``.
+    Side output: the files that fail to parse, written to ``<side_dir>/unparseable_snapshots``
+    with their count logged; see ``unparseable_count``.
     """
-    return bronze_files.scan_snapshots(tables.market_files(spark, data_dir))
+    files = tables.market_files(spark, data_dir)
+    side_dir = side_dir or run_dir(spark, "scan")
+    bad = bronze_files.with_market_doc(files).where(F.col("snapshot").isNull()).select("file_path", "modified_at")
+    sinks.replace_table(bad, f"{side_dir}/unparseable_snapshots")
+    scan_quote_snapshots.unparseable_count = spark.read.parquet(f"{side_dir}/unparseable_snapshots").count()
+    return bronze_files.scan_snapshots(files)
 
 
 def scan_headline_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +115,7 @@ def flatten_market_files(spark: SparkSession, data_dir: str, out_path: str | Non
     """
     out_path = out_path or f"{run_dir(spark, 'compacted')}/market_quotes"
     rows = bronze_files.flatten_snapshots(tables.market_files(spark, data_dir))
-    # Spread each date over a few writers so a hot date is not one task, while keeping
-    # the file count per date small.
-    spread = rows.repartition(F.col("ingest_date"), F.pmod(F.xxhash64("file_path"), F.lit(8)))
-    sinks.replace_partitions(spread, out_path, ["ingest_date"])
+    sinks.replace_partitions(rows, out_path, ["ingest_date"])
     cols = ["file_path", "ingest_date", "coin_id", "price_usd", "market_cap", "volume_24h", "change_24h",
             "timestamp", "modified_at"]
     return spark.read.parquet(out_path).select(*cols)

@@ -8,17 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import schemas
 
 
+WRITERS_PER_PARTITION = 4
+
+
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows grouped by partition value before a partitioned write, so each value gets a few
+    files instead of one per task; a salt spreads a hot value over several writers."""
+    from pyspark.sql import functions as F
+
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a Parquet table (reruns add no rows)."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (a rerun replaces a date, never duplicates it)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
