@@ -146,3 +146,31 @@ def cross_rates(polls: DataFrame) -> DataFrame:
     med = nearest_rank_percentiles(rates, ["day"], "rate", {"median_rate": 0.5})
     spread = rates.groupBy("day").agg(F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
     return med.join(spread, "day").select("day", F.col("n").alias("n_pairs"), "median_rate", "min_rate", "max_rate")
+
+
+def stack_assets(wide: DataFrame, id_cols: list[str], currency: str = "usd") -> DataFrame:
+    """Wide snapshots (one struct column per asset) to long quote rows with ``unpivot``.
+
+    Columns whose name starts with '_' are metadata and skipped; NULL entries give no row.
+    The result has the same columns as ``flatten_quotes`` without ``poll_id``/``ingested_at``
+    unless they are among ``id_cols``.
+    """
+    assets = [c for c in wide.columns if c not in id_cols and not c.startswith("_")]
+    fields = [f"{currency}", f"{currency}_market_cap", f"{currency}_24h_vol", f"{currency}_24h_change",
+              "last_updated_at"]
+
+    def as_entry(c: str) -> Column:
+        present = set(wide.schema[c].dataType.fieldNames())
+        return F.struct(*[
+            (F.col(c)[f].cast("double") if f in present else F.lit(None).cast("double")).alias(f) for f in fields
+        ])
+
+    uniform = wide.select(*id_cols, *[F.when(F.col(c).isNotNull(), as_entry(c)).alias(c) for c in assets])
+    long = uniform.unpivot(id_cols, assets, "coin_id", "entry").where(F.col("entry").isNotNull())
+    e = F.col("entry")
+    return long.select(
+        *id_cols, "coin_id",
+        e[currency].alias("price"), e[f"{currency}_market_cap"].alias("market_cap"),
+        e[f"{currency}_24h_vol"].alias("volume_24h"), e[f"{currency}_24h_change"].alias("change_24h"),
+        epoch_seconds_to_ts(e["last_updated_at"].cast("bigint")).alias("timestamp"),
+    )
