@@ -11,9 +11,10 @@ Definition:
    NULL give 0.0.
 
 Two execution paths give the same numbers:
-- inline (default for lexicons up to ``MAX_INLINE_WORDS``): the lexicon is collected once,
-  its size checked, and embedded as literal maps, so scoring is a per-row
-  higher-order-function expression inside whole-stage codegen with no join or shuffle;
+- inline (lexicons of at most ``MAX_INLINE_WORDS`` words in at most ``MAX_INLINE_GROUPS``
+  distinct (kind, weight) classes): a bounded read collects the lexicon and each class
+  becomes a hash-set membership test, so scoring is a per-row higher-order-function
+  expression with no join or shuffle;
 - joined (larger lexicons): tokens are exploded with their two predecessors and joined
   to the lexicon, letting adaptive execution choose broadcast or sort-merge, then
   averaged back per distinct text.
@@ -29,18 +30,32 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import word_tokens
 
-MAX_INLINE_WORDS = 5000
+MAX_INLINE_WORDS = 100_000
+MAX_INLINE_GROUPS = 64
 
 
-def _inline_lexicon(rows) -> Column:
-    """Lexicon rows as one literal ``map<word, struct<kind, weight>>``."""
-    if not rows:
-        return F.create_map().cast("map<string,struct<kind:string,weight:double>>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(r["word"]) for r in rows]),
-        F.array(*[F.struct(F.lit(r["kind"]).alias("kind"), F.lit(float(r["weight"])).cast("double").alias("weight"))
-                  for r in rows]),
-    )
+def _inline_lookup(rows):
+    """A token -> struct<kind, weight> lookup built from lexicon rows, or None if too varied.
+
+    Words are grouped by (kind, weight); each group becomes one IN list, which Spark turns
+    into a hash-set membership test, so a lookup costs one probe per group rather than a
+    scan over every word.
+    """
+    groups: dict[tuple[str, float], list[str]] = {}
+    for r in rows:
+        groups.setdefault((r["kind"], float(r["weight"])), []).append(r["word"])
+    if len(groups) > MAX_INLINE_GROUPS:
+        return None
+    entry_type = "struct<kind:string,weight:double>"
+
+    def lookup(token: Column) -> Column:
+        expr = None
+        for (kind, weight), words in sorted(groups.items()):
+            value = F.struct(F.lit(kind).alias("kind"), F.lit(weight).cast("double").alias("weight"))
+            expr = F.when(token.isin(words), value) if expr is None else expr.when(token.isin(words), value)
+        return F.lit(None).cast(entry_type) if expr is None else expr
+
+    return lookup
 
 
 def _hit_structs(tokens: Column, entries: Column) -> Column:
@@ -79,14 +94,13 @@ class Scorer:
         self.lexicon = lexicon.select("word", "kind", "weight")
         # One bounded read doubles as the size check: at most max_inline + 1 rows reach the driver.
         sample = self.lexicon.where(F.col("word").isNotNull()).limit(max_inline + 1).collect()
-        self.inline = len(sample) <= max_inline
-        if self.inline:
-            self.entries = _inline_lexicon(sample)
+        self.lookup = _inline_lookup(sample) if len(sample) <= max_inline else None
+        self.inline = self.lookup is not None
 
     def _with_hits(self, df: DataFrame, text_col: str) -> DataFrame:
         """Adds ``_hits``; tokens and their lexicon entries are materialised once per row."""
         staged = df.withColumn("_toks", word_tokens(F.col(text_col)))
-        staged = staged.withColumn("_lex", F.transform("_toks", lambda t: F.try_element_at(self.entries, t)))
+        staged = staged.withColumn("_lex", F.transform("_toks", self.lookup))
         return staged.withColumn("_hits", _hit_structs(F.col("_toks"), F.col("_lex"))).drop("_toks", "_lex")
 
     def score(self, df: DataFrame, text_col: str = "title", out_col: str = "sentiment_score") -> DataFrame:
@@ -99,13 +113,30 @@ class Scorer:
         return joined.withColumn(out_col, F.coalesce(F.col("_score"), F.lit(0.0).cast("float"))).drop("_score")
 
     def token_hits(self, df: DataFrame, text_col: str = "title") -> DataFrame:
-        """One row per hit: the frame's columns plus word, value and negated."""
-        if self.inline:
-            return self._with_hits(df, text_col).select("*", F.explode("_hits").alias("_h")).select(
-                *df.columns, F.col("_h.word").alias("word"), F.col("_h.value").alias("value"),
-                F.col("_h.negated").alias("negated")
-            )
-        return self._joined_hits(df, text_col)
+        """One row per hit: the frame's columns plus word, value and negated.
+
+        Tokens are exploded with their positions and each hit is valued with plain array
+        lookups of its two predecessors, so no lambda runs under the generator.
+        """
+        if not self.inline:
+            return self._joined_hits(df, text_col)
+        staged = df.withColumn("_toks", word_tokens(F.col(text_col)))
+        staged = staged.withColumn("_lex", F.transform("_toks", self.lookup))
+        rows = staged.select("*", F.posexplode("_lex").alias("_i", "_e")).where(F.col("_e.kind") == "polarity")
+        i = F.col("_i")
+        prev = F.when(i >= 1, F.element_at("_lex", i))
+        prev2 = F.when(i >= 2, F.element_at("_lex", i - 1))
+        intensified = F.coalesce(prev["kind"] == "intensifier", F.lit(False))
+        base = F.when(
+            intensified, F.least(F.greatest(F.col("_e.weight") * prev["weight"], F.lit(-1.0)), F.lit(1.0))
+        ).otherwise(F.col("_e.weight"))
+        negated = F.coalesce(F.when(intensified, prev2["kind"]).otherwise(prev["kind"]) == "negator", F.lit(False))
+        return rows.select(
+            *df.columns,
+            F.element_at("_toks", i + 1).alias("word"),
+            F.when(negated, base * F.lit(-0.5)).otherwise(base).alias("value"),
+            negated.alias("negated"),
+        )
 
     def _joined_hits(self, df: DataFrame, text_col: str) -> DataFrame:
         toks = word_tokens(F.col(text_col))

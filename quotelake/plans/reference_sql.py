@@ -470,3 +470,57 @@ e AS (SELECT k, calc_date, avg_sentiment, avg_sentiment AS ewma FROM d WHERE k =
       SELECT d.k, d.calc_date, d.avg_sentiment, 0.3 * d.avg_sentiment + 0.7 * e.ewma FROM d JOIN e ON d.k = e.k + 1)
 SELECT calc_date, avg_sentiment, ewma FROM e
 """
+
+_HIT_STRUCTS = """list_filter(list_transform(toks, lambda x, i:
+     CASE WHEN kinds[x] = 'polarity' THEN struct_pack(
+       word := x,
+       value := (CASE WHEN i > 1 AND kinds[toks[i-1]] = 'intensifier'
+                      THEN greatest(-1.0, least(1.0, weights[x] * weights[toks[i-1]])) ELSE weights[x] END)
+                * (CASE WHEN COALESCE((CASE WHEN i > 1 AND kinds[toks[i-1]] = 'intensifier'
+                                            THEN (CASE WHEN i > 2 THEN kinds[toks[i-2]] END)
+                                            ELSE (CASE WHEN i > 1 THEN kinds[toks[i-1]] END) END) = 'negator', false)
+                        THEN -0.5 ELSE 1.0 END),
+       negated := COALESCE((CASE WHEN i > 1 AND kinds[toks[i-1]] = 'intensifier'
+                                 THEN (CASE WHEN i > 2 THEN kinds[toks[i-2]] END)
+                                 ELSE (CASE WHEN i > 1 THEN kinds[toks[i-1]] END) END) = 'negator', false))
+     END), lambda v: v IS NOT NULL)"""
+
+SENTIMENT_WORD_CONTRIBUTIONS_SQL = f"""
+WITH {_LEXICON_MAPS},
+d AS ({DEDUPE_HEADLINES_SQL}),
+t AS (SELECT *, regexp_extract_all(lower(title), '\\p{{L}}+') AS toks FROM d
+      WHERE "timestamp" IS NOT NULL AND title IS NOT NULL),
+h AS (SELECT {_utc_date('"timestamp"')} AS calc_date, unnest({_HIT_STRUCTS}) AS hit FROM t, lex)
+SELECT calc_date, hit.word AS word, count(*) AS n_hits, sum(hit.value) AS total_value,
+       count(*) FILTER (WHERE hit.negated) AS n_negated
+FROM h GROUP BY 1, 2
+"""
+
+_MENTIONS = f"""
+m AS (
+  SELECT s.title, s."timestamp", s.sentiment_score, a.coin_id
+  FROM (SELECT *, list_distinct(regexp_extract_all(lower(title), '[\\p{{L}}\\p{{Nd}}.]+')) AS mt
+        FROM ({SCORED_HEADLINES_SQL}) WHERE "timestamp" IS NOT NULL AND title IS NOT NULL) s,
+       (SELECT DISTINCT coin_id, split_part(coin_id, '-', 1) AS name FROM quote_ticks WHERE coin_id IS NOT NULL) a
+  WHERE list_contains(s.mt, a.name))"""
+
+ASSET_NEWS_SENTIMENT_SQL = f"""
+WITH {_MENTIONS.strip()}
+SELECT coin_id, {_utc_date('"timestamp"')} AS calc_date, count(*) AS n_mentions,
+       avg(CAST(sentiment_score AS DOUBLE)) AS avg_sentiment
+FROM m GROUP BY 1, 2
+"""
+
+PER_ASSET_DAILY_METRICS_SQL = f"""
+WITH q AS ({DEDUPE_QUOTES_SQL}),
+{_MENTIONS.strip()},
+mk AS (SELECT {_utc_date('"timestamp"')} AS calc_date, coin_id,
+              {_exact_rounded_mean('price_usd', 2)} AS price_usd, max(volume_24h) AS peak_volume
+       FROM q GROUP BY 1, 2),
+n AS (SELECT {_utc_date('"timestamp"')} AS calc_date, coin_id,
+             {_exact_rounded_mean('sentiment_score', 4)} AS sentiment_index, count(*) AS news_count
+      FROM m GROUP BY 1, 2)
+SELECT mk.calc_date, mk.coin_id, mk.price_usd, mk.peak_volume,
+       COALESCE(n.sentiment_index, 0.0) AS sentiment_index, CAST(COALESCE(n.news_count, 0) AS BIGINT) AS news_count
+FROM mk LEFT JOIN n ON mk.calc_date = n.calc_date AND mk.coin_id = n.coin_id
+"""

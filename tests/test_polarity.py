@@ -86,3 +86,14 @@ def test_custom_scorer_failures_score_zero(spark):
     df = spark.createDataFrame([("abc",), ("boom",), (None,), ("abcd",)], "title string")
     got = {r.title: r.sentiment_score for r in score_with(df, fragile).collect()}
     assert got == {"abc": pytest.approx(0.03), "boom": 0.0, None: 0.0, "abcd": pytest.approx(0.04)}
+
+
+def test_hit_rows_agree_between_paths(spark):
+    folder = scale_dir("odd")
+    lex = tables.lexicon(spark, folder)
+    titles = tables.raw_headlines(spark, folder).select("title").where("title is not null").distinct()
+    inline = Scorer(lex).token_hits(titles).select("title", "word", "value", "negated")
+    joined = Scorer(lex, max_inline=0).token_hits(titles).select("title", "word", "value", "negated")
+    a = sorted(map(tuple, inline.collect()))
+    b = sorted(map(tuple, joined.collect()))
+    assert a and a == b
