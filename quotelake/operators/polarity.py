@@ -139,17 +139,13 @@ class Scorer:
         )
 
     def _joined_hits(self, df: DataFrame, text_col: str) -> DataFrame:
-        toks = word_tokens(F.col(text_col))
-        triples = F.transform(
-            toks,
-            lambda t, i: F.struct(
-                t.alias("t0"),
-                F.when(i >= 1, F.try_element_at(toks, i)).alias("t1"),
-                F.when(i >= 2, F.try_element_at(toks, i - 1)).alias("t2"),
-            ),
-        )
-        exploded = df.select("*", F.explode(triples).alias("_tok")).select(
-            *df.columns, F.col("_tok.t0").alias("t0"), F.col("_tok.t1").alias("t1"), F.col("_tok.t2").alias("t2")
+        staged = df.withColumn("_toks", word_tokens(F.col(text_col)))
+        exploded = staged.select("*", F.posexplode("_toks").alias("_i", "t0"))
+        i = F.col("_i")
+        exploded = exploded.select(
+            *df.columns, "t0",
+            F.when(i >= 1, F.element_at("_toks", i)).alias("t1"),
+            F.when(i >= 2, F.element_at("_toks", i - 1)).alias("t2"),
         )
         lex = self.lexicon
         pol = lex.where(F.col("kind") == "polarity").select(F.col("word").alias("t0"), F.col("weight").alias("w0"))

@@ -48,11 +48,14 @@ def similar_pairs(nodes: DataFrame, num: int = 3, den: int = 5) -> DataFrame:
     need = (F.lit(num) * n + F.lit(den - 1)) / F.lit(den)
     prefix_len = n - F.floor(need).cast("int") + 1
     sets = ordered.select(
-        "norm", n.alias("n"),
+        "norm", n.alias("n"), "_o",
         F.transform("_o", lambda x: x["tok"]).alias("toks"),
         F.transform(F.slice("_o", F.lit(1), prefix_len), lambda x: x["tok"]).alias("prefix"),
+        F.slice("_o", F.lit(1), prefix_len).alias("_p"),
     )
-    keyed = sets.select("norm", "n", F.posexplode("prefix").alias("pos", "ptok"))
+    # Explode the plain prefix slice (no lambda under the generator).
+    keyed = sets.select("norm", "n", F.posexplode("_p").alias("pos", "_pe")).select(
+        "norm", "n", "pos", F.col("_pe.tok").alias("ptok"))
     left = keyed.select(*[F.col(c).alias(f"a_{c}") for c in ("norm", "n", "pos", "ptok")])
     right = keyed.select(*[F.col(c).alias(f"b_{c}") for c in ("norm", "n", "pos", "ptok")])
     a_n, b_n = F.col("a_n"), F.col("b_n")
