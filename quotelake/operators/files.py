@@ -35,11 +35,6 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
-def count_unparseable_snapshots(files: DataFrame) -> int:
-    """Side output of a snapshot scan: files that are not a JSON object."""
-    return with_market_doc(files).where(F.col("snapshot").isNull()).count()
-
-
 def flatten_snapshots(files: DataFrame, currency: str = "usd") -> DataFrame:
     """One typed quote row per counted file and asset key with an object value."""
     entries = object_entries(with_market_doc(files).where(F.col("snapshot").isNotNull())

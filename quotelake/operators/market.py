@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import epoch_utc_date, seconds_between, utc_date, utc_hour
 from quotelake.operators.ranking import nearest_rank_percentiles
 
-LAG_BUCKET_LIMITS = (("le_5m", 300), ("le_1h", 3600), ("le_1d", 86400))
-
-
 def priced(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("timestamp").isNotNull() & F.col("price_usd").isNotNull())
 

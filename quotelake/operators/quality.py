@@ -12,7 +12,6 @@ from quotelake.operators.polls import rejection_reason
 from quotelake.sources.bronze import folder_date
 
 # Validity rules for flattened quote rows, in report order.
-QUOTE_RULE_NAMES = ("null_price", "non_positive_price", "null_time", "future_time", "zero_market_cap", "null_volume")
 FUTURE_TOLERANCE_SECONDS = 300
 
 

@@ -59,7 +59,3 @@ def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, probs
     wide = values.groupBy(*groups).pivot("_name", list(probs)).agg(F.first("_v"))
     return totals.join(wide, groups, "left").select(*groups, "n", *list(probs))
 
-
-def lower_median(df: DataFrame, groups: list[str], value: str, name: str = "median") -> DataFrame:
-    """The value at position ceil(n / 2) per group."""
-    return nearest_rank_percentiles(df, groups, value, {name: 0.5})

@@ -85,11 +85,6 @@ def silver_headlines_from_files(files: DataFrame, lexicon: DataFrame,
     return scored_headline_rows(records, lexicon).withColumn("processed_at", stamp)
 
 
-def _publish_if_any(df: DataFrame, counted: DataFrame, path: str | None) -> None:
-    if path is not None and not counted.isEmpty():
-        sinks.replace_table(df, path)
-
-
 def silver_quotes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Landed snapshot files to the silver quote table; replaces the table when any file counts."""
     ensure_utc(spark)

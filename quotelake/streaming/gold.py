@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.times import epoch_seconds_to_ts, utc_date
+from quotelake.functions.times import epoch_seconds_to_ts
 from quotelake.operators import headlines as H
 from quotelake.operators import metrics as M
 from quotelake.operators.polarity import Scorer

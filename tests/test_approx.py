@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 
 from quotelake.plans import market, news
 from quotelake.sources import tables
