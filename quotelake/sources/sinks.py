@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import schemas
 
 
-WRITERS_PER_PARTITION = 4
-
-
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Rows grouped by partition value before a partitioned write, so each value gets a few
-    files instead of one per task; a salt spreads a hot value over several writers."""
-    from pyspark.sql import functions as F
+    """Rows grouped by partition value before a partitioned write (the REBALANCE hint).
 
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    Adaptive execution coalesces small groups, so a small partition value gets one file
+    instead of one per task, and splits a skewed group, so a hot value is still written
+    by several tasks.
+    """
+    return df.hint("rebalance", *partition_by)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.times import epoch_seconds_to_ts
+from quotelake.functions.times import epoch_seconds_to_ts, utc_date
 from quotelake.operators import headlines as H
 from quotelake.operators import metrics as M
 from quotelake.operators.polarity import Scorer
@@ -79,14 +79,12 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake_dir: str | Non
         h_rows = H.with_timestamp(batch.where(F.col("kind") == "headline").select("source", "title", "scraped_at"))
         touched = []
         if not q_rows.isEmpty():
-            incoming = latest_quotes(q_rows)
-            sinks.merge_partitions(incoming, quotes_path, latest_quotes, "quote_date", f"{lake}/_staging/q{batch_id}")
-            touched.append(incoming.select(F.col("quote_date").alias("_d")))
+            sinks.merge_partitions(latest_quotes(q_rows), quotes_path, latest_quotes, "quote_date",
+                                   f"{lake}/_staging/q{batch_id}")
+            touched.append(q_rows.select(utc_date(F.col("timestamp")).alias("_d")))
         if not h_rows.isEmpty():
-            incoming = scored(h_rows)
-            sinks.merge_partitions(incoming, news_path, scored, "scrape_date", f"{lake}/_staging/h{batch_id}")
-            touched.append(incoming.where(F.col("timestamp").isNotNull()).select(F.col("scrape_date").alias("_d")))
-        batch.unpersist()
+            sinks.merge_partitions(scored(h_rows), news_path, scored, "scrape_date", f"{lake}/_staging/h{batch_id}")
+            touched.append(h_rows.where(F.col("timestamp").isNotNull()).select(utc_date(F.col("timestamp")).alias("_d")))
         if touched and sinks.committed(spark, quotes_path):
             dates = touched[0]
             for more in touched[1:]:
@@ -99,6 +97,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake_dir: str | Non
             else:
                 sinks.replace_table(staged, gold_path, ["day"])
             sinks.remove_own_folder(spark, f"{lake}/_staging/g{batch_id}")
+        batch.unpersist()
 
     ticks = read_stream(spark, f"{data_dir}/quote_ticks.parquet", schemas.QUOTE_TICKS, max_files)
     heads = read_stream(spark, f"{data_dir}/raw_headlines.parquet", schemas.RAW_HEADLINES, max_files)
