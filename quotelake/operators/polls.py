@@ -174,3 +174,23 @@ def stack_assets(wide: DataFrame, id_cols: list[str], currency: str = "usd") ->
         e[f"{currency}_24h_vol"].alias("volume_24h"), e[f"{currency}_24h_change"].alias("change_24h"),
         epoch_seconds_to_ts(e["last_updated_at"].cast("bigint")).alias("timestamp"),
     )
+
+
+def request_coverage(polls: DataFrame) -> DataFrame:
+    """Per requested asset: how often usable polls answered it with an object, a JSON null, or not at all.
+
+    Requested ids come from the comma list of each usable poll (each id counted once per
+    poll); an answer is the top-level key equal to the id.
+    """
+    rows = usable_polls(polls).select(
+        "poll_id", "snapshot", F.explode(F.array_distinct(F.split("requested_ids", ","))).alias("coin_id")
+    ).where(F.col("coin_id") != "")
+    entry = F.try_element_at("snapshot", F.col("coin_id"))
+    kind = F.when(~F.map_contains_key("snapshot", F.col("coin_id")), F.lit("missing")).otherwise(J.json_kind(entry))
+    agg = rows.select("coin_id", kind.alias("kind")).groupBy("coin_id").agg(
+        F.count("*").alias("n_requested"),
+        F.count_if(F.col("kind") == "object").alias("n_answered"),
+        F.count_if(F.col("kind") == "null").alias("n_null"),
+        F.count_if(F.col("kind") == "missing").alias("n_missing"),
+    )
+    return agg.withColumn("missing_share", F.col("n_missing") / F.col("n_requested"))

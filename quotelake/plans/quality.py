@@ -55,3 +55,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("snapshot").isNotNull()
     ).select(F.col("modified_at").alias("time"), "snapshot")
     return D.schema_drift(polls, files)
+
+
+def quote_coverage_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested asset: answered, null and missing counts across usable polls."""
+    return P.request_coverage(tables.price_polls(spark, data_dir))

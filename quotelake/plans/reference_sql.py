@@ -524,3 +524,21 @@ SELECT mk.calc_date, mk.coin_id, mk.price_usd, mk.peak_volume,
        COALESCE(n.sentiment_index, 0.0) AS sentiment_index, CAST(COALESCE(n.news_count, 0) AS BIGINT) AS news_count
 FROM mk LEFT JOIN n ON mk.calc_date = n.calc_date AND mk.coin_id = n.coin_id
 """
+
+QUOTE_COVERAGE_BY_REQUEST_SQL = f"""
+WITH r AS (
+  SELECT p.poll_id, p.body, u.coin_id
+  FROM {_USABLE_POLLS} p, (SELECT DISTINCT unnest(string_split(p.requested_ids, ',')) AS coin_id) u
+  WHERE u.coin_id <> ''),
+t AS (
+  SELECT r.coin_id, (SELECT json_type(e.value) FROM json_each(r.body) e WHERE e.key = r.coin_id LIMIT 1) AS jt
+  FROM r),
+k AS (
+  SELECT coin_id, CASE WHEN jt IS NULL THEN 'missing' WHEN jt = 'OBJECT' THEN 'object'
+                       WHEN jt = 'NULL' THEN 'null' ELSE 'other' END AS kind
+  FROM t)
+SELECT coin_id, count(*) AS n_requested, count(*) FILTER (WHERE kind = 'object') AS n_answered,
+       count(*) FILTER (WHERE kind = 'null') AS n_null, count(*) FILTER (WHERE kind = 'missing') AS n_missing,
+       (count(*) FILTER (WHERE kind = 'missing')) / count(*) AS missing_share
+FROM k GROUP BY coin_id
+"""

@@ -63,6 +63,7 @@ CASES = {
     "scan_headline_batches": (ingest.scan_headline_batches, R.SCAN_HEADLINE_BATCHES_SQL),
     "flatten_market_files": (ingest.flatten_market_files, R.FLATTEN_MARKET_FILES_SQL),
     "schema_drift_report": (quality.schema_drift_report, R.SCHEMA_DRIFT_REPORT_SQL),
+    "quote_coverage_by_request": (quality.quote_coverage_by_request, R.QUOTE_COVERAGE_BY_REQUEST_SQL),
 }
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(scale_dir(s))]
