@@ -83,8 +83,14 @@ def _hit_structs(tokens: Column, entries: Column) -> Column:
 
 
 def _mean_score(hits: Column) -> Column:
-    total = F.aggregate(hits, F.lit(0.0).cast("double"), lambda acc, h: acc + h["value"])
-    return F.coalesce(F.when(F.size(hits) > 0, total / F.size(hits)), F.lit(0.0)).cast("float")
+    """Mean hit value as a float, 0.0 without hits; one pass over the hits array."""
+    start = F.struct(F.lit(0.0).cast("double").alias("s"), F.lit(0).cast("int").alias("n"))
+    folded = F.aggregate(
+        hits, start,
+        lambda acc, h: F.struct((acc["s"] + h["value"]).alias("s"), (acc["n"] + 1).alias("n")),
+        lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"]).otherwise(F.lit(0.0)),
+    )
+    return F.coalesce(folded, F.lit(0.0)).cast("float")
 
 
 class Scorer:
