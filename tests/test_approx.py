@@ -51,7 +51,7 @@ def test_lag_percentiles_exact_and_approx(spark):
         assert r.n == e.n and r.max_lag_s == e.max_lag_s
 
 
-def test_top_titles_meet_heavy_hitter_contract(spark):
+def test_top_titles_meet_heavy_hitter_bounds(spark):
     folder = scale_dir(SOURCE)
     raw = tables.raw_headlines(spark, folder).where("title is not null").toPandas()
     counts = raw.groupby("title").size()
