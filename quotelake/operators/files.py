@@ -35,6 +35,11 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
+def unparseable_snapshots(files: DataFrame) -> DataFrame:
+    """Side output of a snapshot scan: files whose content is not a JSON object."""
+    return with_market_doc(files).where(F.col("snapshot").isNull()).select("file_path", "modified_at")
+
+
 def flatten_snapshots(files: DataFrame, currency: str = "usd") -> DataFrame:
     """One typed quote row per counted file and asset key with an object value."""
     entries = object_entries(with_market_doc(files).where(F.col("snapshot").isNotNull())

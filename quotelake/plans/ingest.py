@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from quotelake.operators import polls as P
 from quotelake.session import ensure_utc, run_dir
 from quotelake.sources import bronze, sinks, tables
 
+LOG = logging.getLogger(__name__)
+
 
 def land_polls(polls: DataFrame, bronze_path: str) -> DataFrame:
     """Append usable polls to the bronze quote folder by ingest date, each poll at most once."""
@@ -92,14 +96,13 @@ def heading_extraction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_quote_snapshots(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """One row per parseable snapshot file with path-derived ingest date and batch time.
 
-    Side output: the files that fail to parse, written to ``<side_dir>/unparseable_snapshots``
-    with their count logged; see ``unparseable_count``.
+    Side output: the files that fail to parse, written to ``<side_dir>/unparseable_snapshots``,
+    with their count logged.
     """
     files = tables.market_files(spark, data_dir)
-    side_dir = side_dir or run_dir(spark, "scan")
-    bad = bronze_files.with_market_doc(files).where(F.col("snapshot").isNull()).select("file_path", "modified_at")
-    sinks.replace_table(bad, f"{side_dir}/unparseable_snapshots")
-    scan_quote_snapshots.unparseable_count = spark.read.parquet(f"{side_dir}/unparseable_snapshots").count()
+    side_path = f"{side_dir or run_dir(spark, 'scan')}/unparseable_snapshots"
+    sinks.replace_table(bronze_files.unparseable_snapshots(files), side_path)
+    LOG.info("%d snapshot files failed to parse; listed in %s", spark.read.parquet(side_path).count(), side_path)
     return bronze_files.scan_snapshots(files)
 
 

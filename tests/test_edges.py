@@ -99,3 +99,21 @@ def test_no_counted_files_keeps_the_old_table(spark, tmp_path):
     result = silver.silver_quotes(spark, data, out_path=out)
     assert result.count() == 0
     assert [r.coin_id for r in spark.read.parquet(out).collect()] == ["old"]
+
+
+def test_snapshot_scan_writes_unparseable_files(spark, tmp_path):
+    from quotelake.plans import ingest
+
+    data = tempfile.mkdtemp(prefix="quotelake-raw-")
+    rows = [("lake/n/2025-01-01/market_data_101500.json", '{"a": {"usd": 1}, "_meta": "x"}'),
+            ("lake/n/2025-01-01/market_data_101600.json", '{"a": '),
+            ("lake/n/2025-01-02/market_data_000000.json", "{}"),
+            ("lake/n/2025-01-02/market_data_000100.json", "")]
+    spark.createDataFrame([(p, c, dt.datetime(2025, 1, 1, tzinfo=UTC)) for p, c in rows],
+                          "file_path string, content string, modified_at timestamp").write.parquet(
+        f"{data}/market_files.parquet")
+    got = {r.file_path: (str(r.ingest_date), r.batch_time, r.n_keys, r.asset_keys)
+           for r in ingest.scan_quote_snapshots(spark, data, side_dir=str(tmp_path)).collect()}
+    assert got == {rows[0][0]: ("2025-01-01", "10:15:00", 2, ["a"]), rows[2][0]: ("2025-01-02", "00:00:00", 0, [])}
+    bad = sorted(r.file_path for r in spark.read.parquet(f"{tmp_path}/unparseable_snapshots").collect())
+    assert bad == sorted([rows[1][0], rows[3][0]])
