@@ -11,10 +11,9 @@ Definition:
    NULL give 0.0.
 
 Two execution paths give the same numbers:
-- inline (lexicons of at most ``MAX_INLINE_WORDS`` words in at most ``MAX_INLINE_GROUPS``
-  distinct (kind, weight) classes): a bounded read collects the lexicon and each class
-  becomes a hash-set membership test, so scoring is a per-row higher-order-function
-  expression with no join or shuffle;
+- inline (lexicons of at most ``MAX_INLINE_WORDS`` words): a bounded read collects the
+  lexicon into hash-bucketed literal maps, so scoring is a per-row expression with no
+  join or shuffle and each token probes one small bucket;
 - joined (larger lexicons): tokens are exploded with their two predecessors and joined
   to the lexicon, letting adaptive execution choose broadcast or sort-merge, then
   averaged back per distinct text.
@@ -30,30 +29,43 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import word_tokens
 
-MAX_INLINE_WORDS = 100_000
-MAX_INLINE_GROUPS = 64
+MAX_INLINE_WORDS = 50_000
+WORDS_PER_BUCKET = 8
+HASH_SLOTS = 1 << 20
 
 
 def _inline_lookup(rows):
-    """A token -> struct<kind, weight> lookup built from lexicon rows, or None if too varied.
+    """A token -> struct<kind, weight> lookup over lexicon rows, as hash-bucketed literal maps.
 
-    Words are grouped by (kind, weight); each group becomes one IN list, which Spark turns
-    into a hash-set membership test, so a lookup costs one probe per group rather than a
-    scan over every word.
+    Each row carries ``slot``, Spark's ``hash(word)`` reduced modulo ``HASH_SLOTS``; words are
+    placed in a power-of-two number of buckets by that slot, so a token looks up
+    ``pmod(hash(token), buckets)`` and then searches one small map (about
+    ``WORDS_PER_BUCKET`` words) instead of the whole lexicon.
     """
-    groups: dict[tuple[str, float], list[str]] = {}
-    for r in rows:
-        groups.setdefault((r["kind"], float(r["weight"])), []).append(r["word"])
-    if len(groups) > MAX_INLINE_GROUPS:
-        return None
     entry_type = "struct<kind:string,weight:double>"
+    if not rows:
+        return lambda token: F.lit(None).cast(entry_type)
+    buckets = 1
+    while buckets * WORDS_PER_BUCKET < len(rows) and buckets < HASH_SLOTS:
+        buckets *= 2
+    grouped: list[list] = [[] for _ in range(buckets)]
+    for r in rows:
+        grouped[r["slot"] % buckets].append(r)
+
+    def bucket_map(members):
+        if not members:
+            return F.create_map().cast(f"map<string,{entry_type}>")
+        return F.map_from_arrays(
+            F.array(*[F.lit(m["word"]) for m in members]),
+            F.array(*[F.struct(F.lit(m["kind"]).alias("kind"), F.lit(float(m["weight"])).cast("double").alias("weight"))
+                      for m in members]),
+        )
+
+    table = F.array(*[bucket_map(members) for members in grouped])
 
     def lookup(token: Column) -> Column:
-        expr = None
-        for (kind, weight), words in sorted(groups.items()):
-            value = F.struct(F.lit(kind).alias("kind"), F.lit(weight).cast("double").alias("weight"))
-            expr = F.when(token.isin(words), value) if expr is None else expr.when(token.isin(words), value)
-        return F.lit(None).cast(entry_type) if expr is None else expr
+        slot = F.pmod(F.hash(token), F.lit(buckets)) + F.lit(1)
+        return F.try_element_at(F.try_element_at(table, slot), token)
 
     return lookup
 
@@ -99,9 +111,11 @@ class Scorer:
     def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         self.lexicon = lexicon.select("word", "kind", "weight")
         # One bounded read doubles as the size check: at most max_inline + 1 rows reach the driver.
-        sample = self.lexicon.where(F.col("word").isNotNull()).limit(max_inline + 1).collect()
-        self.lookup = _inline_lookup(sample) if len(sample) <= max_inline else None
-        self.inline = self.lookup is not None
+        sample = (self.lexicon.where(F.col("word").isNotNull())
+                  .withColumn("slot", F.pmod(F.hash("word"), F.lit(HASH_SLOTS)))
+                  .limit(max_inline + 1).collect())
+        self.inline = len(sample) <= max_inline
+        self.lookup = _inline_lookup(sample) if self.inline else None
 
     def _with_hits(self, df: DataFrame, text_col: str) -> DataFrame:
         """Adds ``_hits``; tokens and their lexicon entries are materialised once per row."""

@@ -97,3 +97,23 @@ def test_hit_rows_agree_between_paths(spark):
     a = sorted(map(tuple, inline.collect()))
     b = sorted(map(tuple, joined.collect()))
     assert a and a == b
+
+
+def test_large_generated_lexicon_agrees_between_paths(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def word(k):
+        return "".join(letters[(k // 26 ** p) % 26] for p in range(3)) + "x"
+
+    kinds = ["polarity"] * 6 + ["intensifier", "negator"]
+    rows = [(word(k), kinds[k % 8], ((k % 17) - 8) / 8.0 if kinds[k % 8] == "polarity" else
+             (1.5 if kinds[k % 8] == "intensifier" else -0.5)) for k in range(3000)]
+    lex = spark.createDataFrame(rows, "word string, kind string, weight double")
+    titles = spark.createDataFrame(
+        [(" ".join(word((i * 7 + j * 13) % 3100) for j in range(i % 9 + 1)),) for i in range(400)], "title string")
+    inline = Scorer(lex)
+    assert inline.inline
+    a = sorted(map(tuple, inline.score(titles).collect()))
+    b = sorted(map(tuple, Scorer(lex, max_inline=0).score(titles).collect()))
+    assert a == b
+    assert any(v != 0.0 for _, v in a)
