@@ -66,3 +66,19 @@ def test_upsert_equals_dedupe_and_is_idempotent(spark):
     silver.upsert_quotes(spark, f"{base}/quotes", late, f"{base}/_staging_again")
     again = spark.read.parquet(f"{base}/quotes").select(*want.columns)
     assert not same(again, want)
+
+
+def test_landing_and_compaction_reruns_add_nothing(spark):
+    from quotelake.plans import ingest
+
+    folder = scale_dir("sf0.001")
+    base = tempfile.mkdtemp(prefix="quotelake-bronze-")
+    first = ingest.land_price_polls(spark, folder, bronze_path=f"{base}/market").count()
+    again = ingest.land_price_polls(spark, folder, bronze_path=f"{base}/market")
+    assert again.count() == first == again.select("poll_id").distinct().count()
+    heads = ingest.harvest_headlines(spark, folder, bronze_path=f"{base}/news").count()
+    heads_again = ingest.harvest_headlines(spark, folder, bronze_path=f"{base}/news")
+    assert heads_again.count() == heads
+    once = ingest.flatten_market_files(spark, folder, out_path=f"{base}/compact").count()
+    twice = ingest.flatten_market_files(spark, folder, out_path=f"{base}/compact").count()
+    assert once == twice > 0
