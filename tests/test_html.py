@@ -51,3 +51,18 @@ def test_harvest_filters_and_formats(spark):
     ]
     cands = extract_page_headings(pages).collect()
     assert sorted((r.page_id, r.position, r.n_chars) for r in cands) == [(1, 0, 15), (1, 1, 16), (4, 0, 25)]
+
+
+def test_landed_records_keep_non_ascii_unescaped(spark, tmp_path):
+    import glob
+
+    from quotelake.plans.ingest import land_headline_records
+
+    pages = spark.createDataFrame(
+        [(7, 200, "<h3>Marchés en hausse après la décision — 📈</h3>", "2025-03-01 08:00:00")],
+        "page_id bigint, status int, html string, fetched_at string",
+    ).selectExpr("page_id", "status", "html", "cast(fetched_at as timestamp) as fetched_at")
+    land_headline_records(harvest(pages), str(tmp_path / "news"))
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(str(tmp_path / "news" / "*" / "*.json")))
+    assert "Marchés en hausse après la décision — 📈" in text
+    assert "\\u" not in text
