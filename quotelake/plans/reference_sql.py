@@ -154,7 +154,7 @@ FROM g GROUP BY 1, 2
 
 HOURLY_OHLC_SQL = f"""
 WITH q AS ({DEDUPE_QUOTES_SQL})
-SELECT coin_id, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour,
+SELECT coin_id, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour,
        arg_min(price_usd, "timestamp") AS open, max(price_usd) AS high, min(price_usd) AS low,
        arg_max(price_usd, "timestamp") AS close, count(*) AS n_quotes
 FROM q WHERE "timestamp" IS NOT NULL AND price_usd IS NOT NULL GROUP BY 1, 2
