@@ -187,3 +187,24 @@ def price_reaction(scored: DataFrame, quotes: DataFrame, asset_ids: DataFrame,
     )
     return after.select("title", "ts", "coin_id", "price_usd", "after_time", "after_price",
                         reaction.alias("reaction"), "sentiment_score")
+
+
+def hourly_sentiment_impulse(scored: DataFrame, quotes: DataFrame, asset_ids: DataFrame) -> DataFrame:
+    """Per asset and UTC hour with a mention: mention count and mean sentiment beside the
+    hour's closing price and the return to the next hour's close (NULL without a next-hour
+    quote or with a non-positive close)."""
+    from quotelake.functions.times import utc_hour
+    from quotelake.operators.market import hourly_ohlc
+
+    heard = mentions(scored, asset_ids).withColumn("hour", utc_hour(F.col("timestamp")))
+    tone = heard.groupBy("coin_id", "hour").agg(
+        F.count("*").alias("n_mentions"), F.avg(F.col("sentiment_score").cast("double")).alias("avg_sentiment")
+    )
+    closes = hourly_ohlc(quotes).select("coin_id", "hour", "close")
+    following = closes.select(
+        "coin_id", (F.col("hour") - F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("close").alias("next_close")
+    )
+    rows = tone.join(closes, ["coin_id", "hour"], "left").join(following, ["coin_id", "hour"], "left")
+    ret = F.when(F.col("close") > 0, F.col("next_close") / F.col("close") - 1)
+    return rows.select("coin_id", "hour", "n_mentions", "avg_sentiment", "close", "next_close",
+                       ret.alias("ret_next_hour"))

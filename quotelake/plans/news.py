@@ -97,3 +97,8 @@ def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     from quotelake.operators.threads import story_threads as threads
 
     return threads(tables.raw_headlines(spark, data_dir))
+
+
+def hourly_sentiment_impulse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset and hour: mention sentiment beside the return to the next hour's close."""
+    return N.hourly_sentiment_impulse(_scored(spark, data_dir), _quotes(spark, data_dir), _assets(spark, data_dir))

@@ -542,3 +542,15 @@ SELECT coin_id, count(*) AS n_requested, count(*) FILTER (WHERE kind = 'object')
        (count(*) FILTER (WHERE kind = 'missing')) / count(*) AS missing_share
 FROM k GROUP BY coin_id
 """
+
+HOURLY_SENTIMENT_IMPULSE_SQL = f"""
+WITH {_MENTIONS.strip()},
+o AS ({HOURLY_OHLC_SQL}),
+t AS (SELECT coin_id, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour, count(*) AS n_mentions,
+             avg(CAST(sentiment_score AS DOUBLE)) AS avg_sentiment
+      FROM m GROUP BY 1, 2)
+SELECT t.coin_id, t.hour, t.n_mentions, t.avg_sentiment, o.close, n.close AS next_close,
+       CASE WHEN o.close > 0 THEN n.close / o.close - 1 END AS ret_next_hour
+FROM t LEFT JOIN o ON t.coin_id = o.coin_id AND t.hour = o.hour
+LEFT JOIN o n ON t.coin_id = n.coin_id AND n.hour = t.hour + INTERVAL 1 HOUR
+"""

@@ -50,6 +50,7 @@ CASES = {
     "sentiment_word_contributions": (news.sentiment_word_contributions, R.SENTIMENT_WORD_CONTRIBUTIONS_SQL),
     "asset_news_sentiment": (news.asset_news_sentiment, R.ASSET_NEWS_SENTIMENT_SQL),
     "per_asset_daily_metrics": (news.per_asset_daily_metrics, R.PER_ASSET_DAILY_METRICS_SQL),
+    "hourly_sentiment_impulse": (news.hourly_sentiment_impulse, R.HOURLY_SENTIMENT_IMPULSE_SQL),
     "quarantine_bad_polls": (ingest.quarantine_bad_polls, R.QUARANTINE_BAD_POLLS_SQL),
     "decode_quote_payloads": (ingest.decode_quote_payloads, R.DECODE_QUOTE_PAYLOADS_SQL),
     "asset_entries": (ingest.asset_entries, R.ASSET_ENTRIES_SQL),
