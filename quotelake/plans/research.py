@@ -65,3 +65,9 @@ def learn_lexicon_weights(spark: SparkSession, data_dir: str, min_count: int = 5
     quotes = Q.dedupe_quotes(tables.quote_ticks(spark, data_dir))
     reactions = N.price_reaction(scored, quotes, tables.quote_ticks(spark, data_dir).select("coin_id"))
     return ML.learn_weights(reactions, tables.lexicon(spark, data_dir), min_count)
+
+
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news source: how well its day sentiment lines up with next-day returns."""
+    scored = scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir))
+    return RS.source_reliability(_returns(spark, data_dir), scored)

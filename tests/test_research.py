@@ -93,3 +93,21 @@ def test_regimes_cover_every_asset_day(spark):
     assert not out.duplicated(["coin_id", "calc_date"]).any()
     centres = out.groupby("regime").ret.mean().sort_index()
     assert centres.is_monotonic_increasing
+
+
+def test_source_reliability(spark):
+    from quotelake.plans import silver
+
+    folder = scale_dir(SOURCE)
+    ret = market.daily_returns(spark, folder).toPandas().dropna(subset=["ret"])
+    sc = silver.scored_headlines(spark, folder).toPandas().dropna(subset=["timestamp"])
+    sc["d"] = sc["timestamp"].dt.date
+    days = sc.groupby(["source", "d"]).sentiment_score.mean().reset_index()
+    pairs = ret.merge(days, left_on="prev_date", right_on="d")
+    got = {r.source: r for r in research.source_reliability(spark, folder).collect()}
+    assert set(got) == set(pairs.source)
+    for source, g in pairs.groupby("source"):
+        r = got[source]
+        assert r.n_pairs == len(g)
+        if len(g) >= 3 and g.ret.nunique() > 1 and g.sentiment_score.nunique() > 1:
+            assert r.corr == pytest.approx(np.corrcoef(g.ret, g.sentiment_score)[0, 1], abs=1e-6)
