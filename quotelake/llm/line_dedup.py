@@ -7,7 +7,7 @@ Candidates meet on such a word; their lengths, the word's positions and a 64-bit
 each set bound the overlap they can still reach, and the survivors are verified.
 
 Equal word sets are collapsed before the join, so a line that stands in a third of all
-documents counts once. Everything runs as DataFrame expressions; words are 32-bit hashes.
+documents counts once. Everything runs as DataFrame expressions; words are 31-bit hashes.
 """
 
 from __future__ import annotations
@@ -36,29 +36,27 @@ def _word_sets(docs: DataFrame) -> DataFrame:
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
         F.rlike("content", F.lit(LONG_ENOUGH)))
     place = F.col("id").cast("decimal(38,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
-    words = F.expr(r"array_sort(array_distinct(transform(array_remove(split(lower(content), '\\s+'), ''), w -> hash(w))))")
+    words = F.expr(r"array_sort(array_distinct(transform(array_remove(split(lower(content), '\\s+'), ''), w -> hash(w) & 2147483647)))")
     return lines.select(place.cast("decimal(38,0)").alias("place"), words.alias("words")).groupBy("words").agg(
         F.min("place").alias("first"))
 
 
 def _commonness(sets: DataFrame) -> Column:
-    """One row's array: for each slot of word hashes the logarithm of how many sets hold such a word."""
+    """An array with, for each slot of word hashes, the logarithm of how many sets hold such a word, above 32 free bits."""
     spark = sets.sparkSession
     counts = sets.select(F.explode("words").alias("word")).groupBy(
-        F.expr(f"shiftrightunsigned(word, 6) & {SLOTS - 1}").alias("slot")).agg(F.count("*").alias("n"))
+        F.expr(f"word & {SLOTS - 1}").alias("slot")).agg(F.count("*").alias("n"))
     cells = spark.range(SLOTS).join(counts, F.col("id") == F.col("slot"), "left").select(
-        F.struct(F.col("id").cast("int").alias("slot"), F.coalesce(F.round(4 * F.log("n")), F.lit(0)).cast("tinyint").alias("n")).alias("cell"))
+        F.struct(F.col("id").cast("int").alias("slot"), F.shiftleft(F.coalesce(F.round(4 * F.log("n")), F.lit(0)).cast("long"), 32).alias("n")).alias("cell"))
     return cells.agg(F.sort_array(F.collect_list("cell")).alias("cells")).select(F.col("cells.n")).scalar()
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """(a, b): ids of word sets that may match, each pair once."""
-    common = _commonness(sets)
     ranked = sets.select(
-        "id", F.size("words").alias("n"),
-        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))").alias("bits"), "words", common.alias("common"))
-    ordered = F.expr(f"""sort_array(transform(words, w ->
-        shiftleft(cast(common[shiftrightunsigned(w, 6) & {SLOTS - 1}] as bigint), 32) | (cast(w as bigint) & 4294967295L)))""")
+        "id", F.size("words").alias("n"), F.col("words").cast("array<long>").alias("words"), _commonness(sets).alias("common"),
+        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"))
+    ordered = F.expr(f"sort_array(transform(words, w -> common[w & {SLOTS - 1}] | w))")
     prefix = F.slice(ordered, F.lit(1), F.col("n") - F.ceil(F.col("n") * 4 / 5).cast("int") + 1)
     posts = ranked.select("id", "n", "bits", F.posexplode(prefix).alias("at", "word"))
     a, b = posts.alias("a"), posts.alias("b")
@@ -104,12 +102,12 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts.groupBy("id").agg(F.collect_set("line").alias("own")).select(F.col("id").alias("_id"), F.col("own").alias("_own")).write.parquet(folder)
     kept = docs.sparkSession.read.parquet(folder)
     size = kept.agg(F.sum(F.size("_own") + 4)).first()[0] or 0
-    lines = F.split(F.col(text_col), "\n")
+    lines = F.col("_lines")  # split once per document
     short = F.filter(F.transform(lines, lambda l, i: F.when(F.rlike(l, F.lit(LONG_ENOUGH)), F.lit(-1)).otherwise(i)), lambda i: i >= 0)
     places = F.sort_array(F.concat(short, F.coalesce("_own", F.array().cast("array<int>"))))
     text = F.array_join(F.transform(F.array_distinct(places), lambda i: F.get(lines, i)), "\n")
     text = F.when(F.rlike(text, F.lit(r"\S")), text).otherwise(F.lit(""))
-    joined = docs.join(_beside(kept, size), docs[id_col].cast("long") == kept["_id"], "left")
+    joined = docs.join(_beside(kept, size), docs[id_col].cast("long") == kept["_id"], "left").withColumn("_lines", F.split(text_col, "\n"))
     unchanged = F.col(text_col).isNull() | F.col(id_col).isNull()
     out = joined.withColumn("_text", F.when(unchanged, F.col(text_col)).otherwise(text))
     if not keep_emptied:
