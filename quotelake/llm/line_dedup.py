@@ -53,12 +53,12 @@ def _commonness(sets: DataFrame) -> Column:
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """(a, b): ids of word sets that may match, each pair once."""
-    ranked = sets.select(
-        "id", F.size("words").alias("n"), F.col("words").cast("array<long>").alias("words"), _commonness(sets).alias("common"),
-        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"))
-    ordered = F.expr(f"sort_array(transform(words, w -> common[w & {SLOTS - 1}] | w))")
-    prefix = F.slice(ordered, F.lit(1), F.col("n") - F.ceil(F.col("n") * 4 / 5).cast("int") + 1)
-    posts = ranked.select("id", "n", "bits", F.posexplode(prefix).alias("at", "word"))
+    # The table is read inside the lambda. Were it a column of the rows that are exploded, each would get a copy.
+    ranked = sets.select("id", "words", _commonness(sets).alias("common")).select(
+        "id", F.size("words").alias("n"), F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"), F.expr(f"""
+            slice(sort_array(transform(cast(words as array<bigint>), w -> common[w & {SLOTS - 1}] | w)),
+                  1, size(words) - cast(ceil(size(words) * 4 / 5) as int) + 1)""").alias("rare"))
+    posts = ranked.select("id", "n", "bits", F.posexplode("rare").alias("at", "word"))
     a, b = posts.alias("a"), posts.alias("b")
     return a.join(b, F.expr("""
         a.word = b.word

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.worker_cache import worker_cache
 from quotelake.session import run_dir
 
-MAX_CACHED_WORDS = 700_000
+MAX_CACHED_WORDS = 400_000
 SCHEMA = "doc_id long, ids array<int>"
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -47,6 +47,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def words(self, text: str | None) -> list[str]:
         """The text cut at every single space between two characters that aren't white space."""
@@ -63,11 +64,18 @@ class WordEncoder:
         All words but a text's first are looked up without the space before them.
         """
         cut = [self.words(t) for t in texts]
-        new = list(set().union(*(words[1:] for words in cut)).difference(known))
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False)):
-                known[word] = array("I", e.ids).tobytes()
+        new = set().union(*(words[1:] for words in cut)).difference(known)
+        plain = [w for w in new if "\n" not in w]
+        for at in range(0, len(plain), 500):
+            # A line feed before a space is a token of its own, so one call can encode many words.
+            part = plain[at:at + 500]
+            ids = np.array(self.tokenizer.encode(" " + "\n ".join(part) + "\n", add_special_tokens=False).ids, "<u4")
+            data, ends, start = ids.tobytes(), np.flatnonzero(ids == self.line_feed).tolist(), 0
+            for word, end in zip(part, ends):
+                known[word] = data[4 * start:4 * end]
+                start = end + 1
+        for word in new.difference(plain):
+            known[word] = array("I", self.tokenizer.encode(" " + word, add_special_tokens=False).ids).tobytes()
         first = self.tokenizer.encode_batch_fast([words[0] if words else "" for words in cut], add_special_tokens=False)
         return [[array("I", e.ids).tobytes(), *map(known.__getitem__, words[1:])] for e, words in zip(first, cut)]
 
