@@ -97,6 +97,9 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
+#: A full stop (but not of an initial), a colon before a capital, or a blank line.
+ENDS = r"(?<=[.!?])(?<!\b\p{L}\.)\s+|(?<=:)\s+(?=\p{Lu})|\n\s*\n"
+
 
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and numbers joined by single spaces; dots stay only inside numbers."""
@@ -134,7 +137,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per document that holds a catalogue sentence: the id, ``licenses`` (each
     recognised licence once, in rule order), ``sentence_ids`` (in text order) and
     ``unexplained`` (identifiers that no rule used). Null, empty and other texts give no row.
-    Sentences end at ``.!?:;`` before white space, at blank lines, and at line breaks next to
+    Sentences end at ``.!?`` before white space, at a colon before a capital, at blank lines, and at line breaks next to
     the opening or closing words of a known sentence, so notices wrapped over lines and notices
     after an unfinished line are both found. Rows with equal ids are read as one document each.
     """
@@ -148,7 +151,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     body = F.regexp_replace(text, r"(?m)^[ \t]*(?:/?\*+/?|//+|#+|--+|;+|%+)[ \t]*", "")
     body = F.regexp_replace(F.regexp_replace(body, closing, "$1\n\n"), opening, "\n\n")
     # An enumerator such as "1." or "(b)" is no sentence and doesn't part its neighbours.
-    parts = F.filter(F.transform(F.split(body, r"(?<=[.!?:;])\s+|\n\s*\n"), _squeezed),
+    parts = F.filter(F.transform(F.split(body, ENDS), _squeezed),
                      lambda s: ~F.rlike(s, F.lit(r"^\w?$")))
     found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(anchored)
              .withColumn("row", F.monotonically_increasing_id())

@@ -4,7 +4,9 @@ Vectors that are close see a set of fixed pivots in much the same order. Every v
 represented by the ranks of its nearest pivots and posted in the inverted file of each of
 them. A query reads the inverted files of its own nearest pivots and sums up the differences
 in rank (Spearman's footrule, a pivot missing from a list counting as the rank after the
-last). The candidates with the smallest sums are compared on the original vectors.
+last). The candidates with the smallest sums are compared on the original vectors. Where
+vectors differ in length, the sums are turned into similarities and weighed by the length, as
+the inner product is.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, top: int, share: float)
     ids, vectors = index.id.to_numpy(), np.stack(index.vector.to_list()).astype(float)
     ranks = np.frombuffer(b"".join(index.ranks), np.uint8).reshape(len(ids), -1)
     files = np.ascontiguousarray(ranks.T)  # one inverted file per pivot
+    length = np.linalg.norm(vectors, axis=1).astype(np.float32)
     keep = min(len(ids), max(5 * top, int(np.ceil(share * len(ids)))))
     out = []
     for q, vector, own in zip(queries.id, queries.vector, queries.ranks):
@@ -39,7 +42,9 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, top: int, share: float)
         near = np.flatnonzero(own < NEAREST)
         posts, rank = files[near], own[near, None]
         footrule = (np.maximum(posts, rank) - np.minimum(posts, rank)).sum(0, dtype=np.uint16)
-        found = np.argpartition(footrule, keep - 1)[:keep] if keep < len(ids) else np.arange(len(ids))
+        # Vectors at right angles have about the mean footrule. With equal lengths this is the footrule's own order.
+        unlike = length * (footrule / max(1, footrule.mean()) - 1)
+        found = np.argpartition(unlike, keep - 1)[:keep] if keep < len(ids) else np.arange(len(ids))
         found = found[ids[found] != q]
         score = vectors[found] @ np.asarray(vector, float)
         best = np.lexsort((ids[found], -score))[:top]
