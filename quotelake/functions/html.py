@@ -65,6 +65,13 @@ class _HeadingCollector(HTMLParser):
                 self.pieces[k].append(data)
         self.after_data = True
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown keyword, as in <![foo]>: browsers skip to the next bracket
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     def handle_comment(self, data):
         self.after_data = False
 

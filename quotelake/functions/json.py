@@ -14,9 +14,27 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+#: Follows the text inside an array while parsing; the parser itself ignores what comes after a complete value.
+_END = "end of text"
+
+
 def parse(text: Column) -> Column:
-    """Text to a VARIANT, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Text to a VARIANT, NULL when the text as a whole is not one valid JSON value.
+
+    Text after the value, and objects that repeat a key, are not valid.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+    def only(v: Column) -> Column:
+        complete = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(complete, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(whole), only), F.lit(0))  # binds the parsed value, which is used three times
+
+
+def once(df, name: str, value: Column):
+    """Adds column ``name`` such that later filters on it don't compute ``value`` again."""
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
 def as_object(v: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted scrape-time layout: date, 'T' or one space, time, optional 1-6 digit
 # fraction, optional zone 'Z' or +HH:MM / -HH:MM. Nothing else (no trimming).
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 SECONDS_PER_DAY = 86400
 

@@ -19,7 +19,7 @@ HEADLINE_FIELDS = ("source", "title", "scraped_at")
 
 def with_market_doc(files: DataFrame) -> DataFrame:
     """Adds ``snapshot``: the file's JSON object as ``map<string, variant>``, NULL otherwise."""
-    return files.withColumn("snapshot", J.as_object(J.parse(F.col("content"))))
+    return J.once(files, "snapshot", J.as_object(J.parse(F.col("content"))))
 
 
 def scan_snapshots(files: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def flatten_snapshots(files: DataFrame, currency: str = "usd") -> DataFrame:
 
 def with_headline_doc(files: DataFrame) -> DataFrame:
     """Adds ``batch``: the file's JSON array as ``array<variant>``, NULL otherwise."""
-    return files.withColumn("batch", J.as_array(J.parse(F.col("content"))))
+    return J.once(files, "batch", J.as_array(J.parse(F.col("content"))))
 
 
 def scan_batches(files: DataFrame) -> DataFrame:

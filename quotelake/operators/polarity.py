@@ -10,17 +10,14 @@ Definition:
 5. the score is the mean of the hit values as a 32-bit float; no hits, empty text and
    NULL give 0.0.
 
-Two execution paths give the same numbers:
-- inline (lexicons of at most ``MAX_INLINE_WORDS`` words): a bounded read collects the
-  lexicon into hash-bucketed literal maps, so scoring is a per-row expression with no
-  join or shuffle and each token probes one small bucket;
-- joined (larger lexicons): tokens are exploded with their two predecessors and joined
-  to the lexicon, letting adaptive execution choose broadcast or sort-merge, then
-  averaged back per distinct text.
+The lexicon becomes one constant of the scoring expression: a table of small maps, in which a
+token looks up the bucket of its hash. Scoring is then a per-row expression without join or
+shuffle, the same for batches and streams and for lexicons of any size.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -29,43 +26,30 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import word_tokens
 
-MAX_INLINE_WORDS = 50_000
 WORDS_PER_BUCKET = 8
 HASH_SLOTS = 1 << 20
+_ENTRY = "struct<kind:string,weight:double>"
 
 
-def _inline_lookup(rows):
-    """A token -> struct<kind, weight> lookup over lexicon rows, as hash-bucketed literal maps.
+def _lookup(lexicon: DataFrame) -> Callable[[Column], Column]:
+    """A token -> struct<kind, weight> expression over the words of a lexicon.
 
-    Each row carries ``slot``, Spark's ``hash(word)`` reduced modulo ``HASH_SLOTS``; words are
-    placed in a power-of-two number of buckets by that slot, so a token looks up
-    ``pmod(hash(token), buckets)`` and then searches one small map (about
-    ``WORDS_PER_BUCKET`` words) instead of the whole lexicon.
+    A lexicon has as many words as its languages, so it fits on the driver. It's handed over as
+    one JSON text, which Spark turns into a constant when it plans the query. Of a repeated word
+    the greatest (kind, weight) counts.
     """
-    entry_type = "struct<kind:string,weight:double>"
-    if not rows:
-        return lambda token: F.lit(None).cast(entry_type)
+    rows = lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(F.max(F.struct("kind", "weight")).alias("e")).select(
+        "word", F.pmod(F.hash("word"), F.lit(HASH_SLOTS)).alias("slot"), "e.kind", "e.weight").collect()
     buckets = 1
     while buckets * WORDS_PER_BUCKET < len(rows) and buckets < HASH_SLOTS:
         buckets *= 2
-    grouped: list[list] = [[] for _ in range(buckets)]
+    grouped: list[dict] = [{} for _ in range(buckets)]
     for r in rows:
-        grouped[r["slot"] % buckets].append(r)
-
-    def bucket_map(members):
-        if not members:
-            return F.create_map().cast(f"map<string,{entry_type}>")
-        return F.map_from_arrays(
-            F.array(*[F.lit(m["word"]) for m in members]),
-            F.array(*[F.struct(F.lit(m["kind"]).alias("kind"), F.lit(float(m["weight"])).cast("double").alias("weight"))
-                      for m in members]),
-        )
-
-    table = F.array(*[bucket_map(members) for members in grouped])
+        grouped[r.slot % buckets][r.word] = {"kind": r.kind, "weight": r.weight}
+    table = F.from_json(F.lit(json.dumps(grouped)), f"array<map<string,{_ENTRY}>>")
 
     def lookup(token: Column) -> Column:
-        slot = F.pmod(F.hash(token), F.lit(buckets)) + F.lit(1)
-        return F.try_element_at(F.try_element_at(table, slot), token)
+        return F.try_element_at(F.get(table, F.pmod(F.hash(token), F.lit(buckets))), token)
 
     return lookup
 
@@ -106,16 +90,10 @@ def _mean_score(hits: Column) -> Column:
 
 
 class Scorer:
-    """Scores text columns against one lexicon; picks the inline or joined path by size."""
+    """Scores text columns against one lexicon (word, kind, weight)."""
 
-    def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_WORDS):
-        self.lexicon = lexicon.select("word", "kind", "weight")
-        # One bounded read doubles as the size check: at most max_inline + 1 rows reach the driver.
-        sample = (self.lexicon.where(F.col("word").isNotNull())
-                  .withColumn("slot", F.pmod(F.hash("word"), F.lit(HASH_SLOTS)))
-                  .limit(max_inline + 1).collect())
-        self.inline = len(sample) <= max_inline
-        self.lookup = _inline_lookup(sample) if self.inline else None
+    def __init__(self, lexicon: DataFrame):
+        self.lookup = _lookup(lexicon)
 
     def _with_hits(self, df: DataFrame, text_col: str) -> DataFrame:
         """Adds ``_hits``; tokens and their lexicon entries are materialised once per row."""
@@ -125,12 +103,8 @@ class Scorer:
 
     def score(self, df: DataFrame, text_col: str = "title", out_col: str = "sentiment_score") -> DataFrame:
         """Adds ``out_col``, the polarity of ``text_col`` (0.0 for NULL text)."""
-        if self.inline:
-            scored = self._with_hits(df, text_col).withColumn(out_col, _mean_score(F.col("_hits")))
-            return scored.drop("_hits")
-        scores = self.score_texts_joined(df.select(F.col(text_col).alias("_text")).distinct())
-        joined = df.join(scores, df[text_col].eqNullSafe(scores["_text"]), "left").drop("_text")
-        return joined.withColumn(out_col, F.coalesce(F.col("_score"), F.lit(0.0).cast("float"))).drop("_score")
+        scored = self._with_hits(df, text_col).withColumn(out_col, _mean_score(F.col("_hits")))
+        return scored.drop("_hits")
 
     def token_hits(self, df: DataFrame, text_col: str = "title") -> DataFrame:
         """One row per hit: the frame's columns plus word, value and negated.
@@ -138,8 +112,6 @@ class Scorer:
         Tokens are exploded with their positions and each hit is valued with plain array
         lookups of its two predecessors, so no lambda runs under the generator.
         """
-        if not self.inline:
-            return self._joined_hits(df, text_col)
         staged = df.withColumn("_toks", word_tokens(F.col(text_col)))
         staged = staged.withColumn("_lex", F.transform("_toks", self.lookup))
         rows = staged.select("*", F.posexplode("_lex").alias("_i", "_e")).where(F.col("_e.kind") == "polarity")
@@ -158,36 +130,6 @@ class Scorer:
             negated.alias("negated"),
         )
 
-    def _joined_hits(self, df: DataFrame, text_col: str) -> DataFrame:
-        staged = df.withColumn("_toks", word_tokens(F.col(text_col)))
-        exploded = staged.select("*", F.posexplode("_toks").alias("_i", "t0"))
-        i = F.col("_i")
-        exploded = exploded.select(
-            *df.columns, "t0",
-            F.when(i >= 1, F.element_at("_toks", i)).alias("t1"),
-            F.when(i >= 2, F.element_at("_toks", i - 1)).alias("t2"),
-        )
-        lex = self.lexicon
-        pol = lex.where(F.col("kind") == "polarity").select(F.col("word").alias("t0"), F.col("weight").alias("w0"))
-        ints = lex.where(F.col("kind") == "intensifier").select(F.col("word").alias("t1"), F.col("weight").alias("w1"))
-        negs = lex.where(F.col("kind") == "negator").select(F.col("word").alias("_neg"))
-        hits = exploded.join(pol, "t0").join(ints, "t1", "left")
-        hits = hits.withColumn("_negtok", F.when(F.col("w1").isNotNull(), F.col("t2")).otherwise(F.col("t1")))
-        hits = hits.join(negs, hits["_negtok"] == negs["_neg"], "left")
-        base = F.when(F.col("w1").isNotNull(), F.least(F.greatest(F.col("w0") * F.col("w1"), F.lit(-1.0)), F.lit(1.0))).otherwise(F.col("w0"))
-        negated = F.col("_neg").isNotNull()
-        return hits.select(
-            *df.columns,
-            F.col("t0").alias("word"),
-            F.when(negated, base * F.lit(-0.5)).otherwise(base).alias("value"),
-            negated.alias("negated"),
-        )
-
-    def score_texts_joined(self, texts: DataFrame) -> DataFrame:
-        """(_text, _score) for distinct texts, through the joined path."""
-        hits = self._joined_hits(texts, "_text")
-        return hits.groupBy("_text").agg(F.avg("value").cast("float").alias("_score"))
-
 
 def score_titles(df: DataFrame, lexicon: DataFrame, text_col: str = "title") -> DataFrame:
     """Adds ``sentiment_score`` for ``text_col``."""

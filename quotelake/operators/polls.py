@@ -17,13 +17,8 @@ from quotelake.functions.times import epoch_seconds_to_ts, utc_date
 REASONS = ("http_error", "empty_body", "not_json", "not_object", "no_keys")
 
 
-def _doc(body: Column) -> Column:
-    return J.parse(body)
-
-
-def rejection_reason(status: Column, body: Column) -> Column:
-    """The first reason a poll is unusable, NULL for a usable poll."""
-    doc = _doc(body)
+def rejection_reason(status: Column, body: Column, doc: Column) -> Column:
+    """The first reason a poll is unusable, NULL for a usable poll; ``doc`` is the parsed body."""
     obj = J.as_object(doc)
     return (
         F.when(status >= 400, F.lit("http_error"))
@@ -36,9 +31,9 @@ def rejection_reason(status: Column, body: Column) -> Column:
 
 def with_snapshot(polls: DataFrame) -> DataFrame:
     """Adds ``snapshot``: the body as ``map<string, variant>`` for usable polls, else NULL."""
-    obj = J.as_object(_doc(F.col("body")))
-    usable = (F.col("status") < 400) & (F.size(obj) > 0)
-    return polls.withColumn("snapshot", F.when(usable, obj))
+    polls = J.once(polls, "snapshot", J.as_object(J.parse(F.col("body"))))
+    usable = (F.col("status") < 400) & (F.size("snapshot") > 0)
+    return polls.withColumn("snapshot", F.when(usable, F.col("snapshot")))
 
 
 def usable_polls(polls: DataFrame) -> DataFrame:
@@ -49,8 +44,9 @@ def usable_polls(polls: DataFrame) -> DataFrame:
 def quarantine(polls: DataFrame) -> DataFrame:
     """Every unusable poll with the first reason that applies."""
     return (
-        polls.select("poll_id", "ingested_at", "status",
-                     rejection_reason(F.col("status"), F.col("body")).alias("reason"))
+        J.once(polls, "_doc", J.parse(F.col("body")))
+        .select("poll_id", "ingested_at", "status",
+                rejection_reason(F.col("status"), F.col("body"), F.col("_doc")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -40,8 +40,9 @@ def validate_ticks(ticks: DataFrame) -> DataFrame:
 
 def poll_health(polls: DataFrame) -> DataFrame:
     """Per UTC day of receipt: polls, HTTP errors, bad bodies, usable polls and mean snapshot width."""
-    reason = rejection_reason(F.col("status"), F.col("body"))
-    obj = J.as_object(J.parse(F.col("body")))
+    polls = J.once(polls, "_doc", J.parse(F.col("body")))
+    reason = rejection_reason(F.col("status"), F.col("body"), F.col("_doc"))
+    obj = J.as_object(F.col("_doc"))
     width = F.when(reason.isNull(), F.size(F.map_filter(obj, lambda k, v: ~k.startswith("_"))))
     rows = polls.select(utc_date(F.col("ingested_at")).alias("day"), reason.alias("reason"), width.alias("width"))
     return rows.groupBy("day").agg(
@@ -80,7 +81,8 @@ def _file_kinds(market_files: DataFrame, headline_files: DataFrame) -> DataFrame
 def file_inventory(market_files: DataFrame, headline_files: DataFrame) -> DataFrame:
     """Per kind and folder date: files, bytes, empty and unparseable files, first and last write."""
     files = _file_kinds(market_files, headline_files)
-    doc = J.parse(F.col("content"))
+    files = J.once(files, "_doc", J.parse(F.col("content")))
+    doc = F.col("_doc")
     shaped = F.when(F.col("kind") == "market", J.as_object(doc).isNotNull()).otherwise(J.as_array(doc).isNotNull())
     empty = F.coalesce(F.length("content") == 0, F.lit(True))
     rows = files.select(

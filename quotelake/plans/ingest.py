@@ -53,10 +53,12 @@ def harvest_headlines(spark: SparkSession, data_dir: str, tag: str = "h3", min_l
 
 
 def quarantine_bad_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every unusable poll with its reason, written to a quarantine table."""
+    """Every unusable poll with its reason, written to a quarantine table; usable polls are landed beside it."""
+    ensure_utc(spark)
     out_dir = out_dir or run_dir(spark, "quarantine")
-    bad = P.quarantine(tables.price_polls(spark, data_dir))
-    sinks.replace_table(bad, f"{out_dir}/bad_polls")
+    polls = tables.price_polls(spark, data_dir)
+    sinks.replace_table(P.quarantine(polls), f"{out_dir}/bad_polls")
+    land_polls(polls, f"{out_dir}/market")
     return spark.read.parquet(f"{out_dir}/bad_polls")
 
 

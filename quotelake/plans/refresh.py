@@ -8,8 +8,9 @@ Stages run in order and hand over through files, as a lake does:
 4. ``silver_news``: bronze news to the scored, deduplicated headline table;
 5. ``gold``: the daily metrics, as Parquet and a CSV copy.
 
-After a stage's output is committed, a marker is written under ``_progress``. A rerun
-skips stages whose marker exists, so a run stopped after any stage resumes from there.
+After a stage's output is committed, a marker is written under ``_progress/<run number>``.
+A run that was stopped resumes after its last marked stage; once a run has finished, the next
+one starts afresh and takes in what has arrived since.
 Landing is idempotent by key (poll_id; page_id and position), so a run stopped in the
 middle of a landing write lands nothing twice when restarted. Silver and gold are
 replaced whole by Spark's committer and only count as final once their marker exists.
@@ -23,6 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions import json as J
 from quotelake.operators import headlines as H
 from quotelake.operators import metrics as M
 from quotelake.operators import polls as P
@@ -48,6 +50,7 @@ class LakeRefresh:
         self.spark = spark
         self.lake = lake_dir.rstrip("/")
         self.tag, self.min_length, self.source = tag, min_length, source
+        self.number = 0
 
     # Folder layout of the lake.
     @property
@@ -70,11 +73,18 @@ class LakeRefresh:
     def gold(self) -> str:
         return f"{self.lake}/gold"
 
-    def _marker(self, stage: str) -> str:
-        return f"{self.lake}/_progress/{stage}.done"
+    def _marker(self, stage: str, number: int | None = None) -> str:
+        return f"{self.lake}/_progress/{self.number if number is None else number}/{stage}.done"
 
-    def done(self, stage: str) -> bool:
-        return sinks.path_exists(self.spark, self._marker(stage))
+    def done(self, stage: str, number: int | None = None) -> bool:
+        return sinks.path_exists(self.spark, self._marker(stage, number))
+
+    def _open_run(self) -> int:
+        """The number of the run that isn't finished: stopped partway, or new."""
+        number = self.number
+        while self.done(STAGES[-1], number):
+            number += 1
+        return number
 
     def _finish(self, stage: str) -> None:
         sinks.write_marker(self.spark, self._marker(stage), dt.datetime.now(dt.timezone.utc).isoformat())
@@ -92,7 +102,7 @@ class LakeRefresh:
         if landed is None:
             return
         usd = landed.where(F.array_contains(F.split("vs_currency", ","), "usd")).withColumn(
-            "snapshot", F.try_variant_get(F.try_parse_json("payload"), "$", "map<string,variant>")
+            "snapshot", J.as_object(J.parse(F.col("payload")))
         )
         entries = P.object_entries(usd.select("poll_id", "ingested_at", "snapshot"))
         rows = entries.select("poll_id", "ingested_at", "coin_id", *P.quote_fields(F.col("entry"), "usd")).withColumnRenamed(
@@ -117,13 +127,14 @@ class LakeRefresh:
 
     def run(self, polls: DataFrame, pages: DataFrame, lexicon: DataFrame,
             stop_after: str | None = None, crash_before_marker: str | None = None) -> DataFrame:
-        """Run the stages not yet done; returns the gold table.
+        """Finish the stopped run, or do a new one; returns the gold table.
 
         ``stop_after`` stops once that stage is recorded; ``crash_before_marker`` stops after
         that stage wrote its output but before recording it, as a crash would.
         """
         ensure_utc(self.spark)
         processed_at = dt.datetime.now(dt.timezone.utc)
+        self.number = self._open_run()
         actions = {
             "land_quotes": lambda: self.land_quotes(polls),
             "land_news": lambda: self.land_news(pages),
@@ -162,7 +173,7 @@ def restart_refresh_after_stop(spark: SparkSession, data_dir: str, lake_dir: str
     """Stops the refresh partway twice, resumes it, then reruns it after completion.
 
     The first run dies inside the news landing (records written, progress not recorded);
-    the second stops after silver quotes; the third finishes; the fourth changes nothing.
+    the second stops after silver quotes; the third finishes; the fourth is a new run over the same input.
     """
     lake = LakeRefresh(spark, lake_dir or run_dir(spark, "lake"))
     inputs = _inputs(spark, data_dir)

@@ -21,6 +21,9 @@ from quotelake.sources.sinks import path_exists
 FOLDER_DATE = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 MARKET_BATCH = r"market_data_(\d{2})(\d{2})(\d{2})"
 
+# Landed times keep their microseconds; readers accept this form by default.
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def land_new(df: DataFrame, path: str, keys: list[str], partition_by: str = "ingest_date") -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not yet landed under ``path``.
@@ -38,7 +41,7 @@ def land_new(df: DataFrame, path: str, keys: list[str], partition_by: str = "ing
         landed = landed.join(dates, partition_by, "left_semi").distinct()
         fresh = df.join(landed, cols, "left_anti")
     if not fresh.isEmpty():
-        fresh.write.mode("append").partitionBy(partition_by).json(path)
+        fresh.write.mode("append").partitionBy(partition_by).option("timestampFormat", MICROS).json(path)
     return fresh
 
 

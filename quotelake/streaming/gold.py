@@ -62,7 +62,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
     def gold_for(dates: DataFrame) -> DataFrame:
         quotes = spark.read.parquet(quotes_path)
-        news = spark.read.parquet(news_path) if sinks.committed(spark, news_path) else None
+        news = spark.read.parquet(news_path) if sinks.path_exists(spark, news_path) else None
         q = quotes.join(dates, quotes["quote_date"].eqNullSafe(dates["_d"]), "left_semi")
         if news is None:
             n = spark.createDataFrame([], "source string, title string, timestamp timestamp, sentiment_score float")
@@ -80,19 +80,19 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake_dir: str | Non
         touched = []
         if not q_rows.isEmpty():
             sinks.merge_partitions(latest_quotes(q_rows), quotes_path, latest_quotes, "quote_date",
-                                   f"{lake}/_staging/q{batch_id}")
+                                   f"{lake}/_staging/quotes")
             touched.append(q_rows.select(utc_date(F.col("timestamp")).alias("_d")))
         if not h_rows.isEmpty():
-            sinks.merge_partitions(scored(h_rows), news_path, scored, "scrape_date", f"{lake}/_staging/h{batch_id}")
+            sinks.merge_partitions(scored(h_rows), news_path, scored, "scrape_date", f"{lake}/_staging/news")
             touched.append(h_rows.where(F.col("timestamp").isNotNull()).select(utc_date(F.col("timestamp")).alias("_d")))
-        if touched and sinks.committed(spark, quotes_path):
+        if touched and sinks.path_exists(spark, quotes_path):
             dates = touched[0]
             for more in touched[1:]:
                 dates = dates.unionByName(more)
             dates = dates.distinct()
             sinks.replace_table(gold_for(dates), f"{lake}/_staging/g{batch_id}", ["day"])
             staged = spark.read.parquet(f"{lake}/_staging/g{batch_id}")
-            if sinks.committed(spark, gold_path):
+            if sinks.path_exists(spark, gold_path):
                 sinks.replace_partitions(staged, gold_path, ["day"])
             else:
                 sinks.replace_table(staged, gold_path, ["day"])

@@ -51,7 +51,7 @@ def stream_quotes_to_silver(spark: SparkSession, data_dir: str, lake_dir: str |
         batch.persist()
         land_polls(batch, bronze_path)
         incoming = latest_quotes(poll_quotes(batch))
-        sinks.merge_partitions(incoming, silver_path, latest_quotes, "quote_date", f"{lake}/_staging/q{batch_id}")
+        sinks.merge_partitions(incoming, silver_path, latest_quotes, "quote_date", f"{lake}/_staging/quotes")
         batch.unpersist()
 
     stream = read_stream(spark, f"{data_dir}/price_polls.parquet", schemas.PRICE_POLLS, max_files)
@@ -72,7 +72,7 @@ def stream_headline_scoring(spark: SparkSession, data_dir: str, lake_dir: str |
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = scored(H.with_timestamp(batch))
-        sinks.merge_partitions(incoming, silver_path, scored, "scrape_date", f"{lake}/_staging/h{batch_id}")
+        sinks.merge_partitions(incoming, silver_path, scored, "scrape_date", f"{lake}/_staging/news")
 
     stream = read_stream(spark, f"{data_dir}/raw_headlines.parquet", schemas.RAW_HEADLINES, max_files)
     drain(stream, on_batch, f"{lake}/_checkpoints/news")

@@ -44,7 +44,7 @@ def stream_sentiment_with_watermark(spark: SparkSession, data_dir: str, lake_dir
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = keep_latest(batch)
         if not incoming.isEmpty():
-            sinks.merge_partitions(incoming, table, keep_latest, "day", f"{lake}/_staging/w{batch_id}")
+            sinks.merge_partitions(incoming, table, keep_latest, "day", f"{lake}/_staging/days")
 
     stream = windowed_sentiment(read_stream(spark, f"{data_dir}/raw_headlines.parquet", schemas.RAW_HEADLINES,
                                             max_files), scorer, lateness)

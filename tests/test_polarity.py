@@ -55,22 +55,20 @@ def brute_force_score(text, lexicon):
     return sum(values) / len(values) if values else 0.0
 
 
-@pytest.mark.parametrize("max_inline", [5000, 0])
-def test_worked_examples(spark, max_inline):
+def test_worked_examples(spark):
     lex = spark.createDataFrame(LEXICON, "word string, kind string, weight double")
     df = spark.createDataFrame([(t,) for t, _ in CASES], "title string")
-    got = {r.title: r.sentiment_score for r in Scorer(lex, max_inline=max_inline).score(df).collect()}
+    got = {r.title: r.sentiment_score for r in Scorer(lex).score(df).collect()}
     for text, want in CASES:
         assert got[text] == pytest.approx(want), text
 
 
-@pytest.mark.parametrize("max_inline", [5000, 0])
-def test_matches_brute_force_on_landed_titles(spark, max_inline):
+def test_matches_brute_force_on_landed_titles(spark):
     folder = scale_dir("odd")
     lex_df = tables.lexicon(spark, folder)
     lex = [(r.word, r.kind, r.weight) for r in lex_df.collect()]
     titles = tables.raw_headlines(spark, folder).select("title").distinct()
-    got = Scorer(lex_df, max_inline=max_inline).score(titles).collect()
+    got = Scorer(lex_df).score(titles).collect()
     assert got
     for r in got:
         assert -1.0 <= r.sentiment_score <= 1.0
@@ -88,32 +86,29 @@ def test_custom_scorer_failures_score_zero(spark):
     assert got == {"abc": pytest.approx(0.03), "boom": 0.0, None: 0.0, "abcd": pytest.approx(0.04)}
 
 
-def test_hit_rows_agree_between_paths(spark):
+def test_hit_rows_average_to_the_score(spark):
     folder = scale_dir("odd")
-    lex = tables.lexicon(spark, folder)
+    scorer = Scorer(tables.lexicon(spark, folder))
     titles = tables.raw_headlines(spark, folder).select("title").where("title is not null").distinct()
-    inline = Scorer(lex).token_hits(titles).select("title", "word", "value", "negated")
-    joined = Scorer(lex, max_inline=0).token_hits(titles).select("title", "word", "value", "negated")
-    a = sorted(map(tuple, inline.collect()))
-    b = sorted(map(tuple, joined.collect()))
-    assert a and a == b
+    hits = scorer.token_hits(titles).groupBy("title").avg("value").collect()
+    scores = {r.title: r.sentiment_score for r in scorer.score(titles).collect()}
+    assert hits
+    assert all(scores[r.title] == pytest.approx(r[1], abs=1e-6) for r in hits)
 
 
-def test_large_generated_lexicon_agrees_between_paths(spark):
+def test_lexicon_of_100000_generated_words(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
 
     def word(k):
-        return "".join(letters[(k // 26 ** p) % 26] for p in range(3)) + "x"
+        return "".join(letters[(k // 26 ** p) % 26] for p in range(4)) + "x"
 
     kinds = ["polarity"] * 6 + ["intensifier", "negator"]
     rows = [(word(k), kinds[k % 8], ((k % 17) - 8) / 8.0 if kinds[k % 8] == "polarity" else
-             (1.5 if kinds[k % 8] == "intensifier" else -0.5)) for k in range(3000)]
-    lex = spark.createDataFrame(rows, "word string, kind string, weight double")
-    titles = spark.createDataFrame(
-        [(" ".join(word((i * 7 + j * 13) % 3100) for j in range(i % 9 + 1)),) for i in range(400)], "title string")
-    inline = Scorer(lex)
-    assert inline.inline
-    a = sorted(map(tuple, inline.score(titles).collect()))
-    b = sorted(map(tuple, Scorer(lex, max_inline=0).score(titles).collect()))
-    assert a == b
-    assert any(v != 0.0 for _, v in a)
+             (1.5 if kinds[k % 8] == "intensifier" else -0.5)) for k in range(100_000)]
+    texts = [" ".join(word((i * 7919 + j * 1301) % 103_000) for j in range(i % 9 + 1)) for i in range(400)]
+    scorer = Scorer(spark.createDataFrame(rows, "word string, kind string, weight double"))
+    got = {r.title: r.sentiment_score for r in scorer.score(spark.createDataFrame([(t,) for t in texts], "title string")).collect()}
+    kept = {w for t in texts for w in t.split()}
+    few = [r for r in rows if r[0] in kept]
+    assert all(got[t] == pytest.approx(brute_force_score(t, few), abs=1e-6) for t in texts)
+    assert any(got.values())
