@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-PIVOTS, NEAREST = 128, 112
+PIVOTS, NEAREST = 128, 124
 #: Share of the rows that is compared on the original vectors.
-SHARE = 0.15
+SHARE = 0.2
 #: Index rows and queries that meet in one task.
 BLOCK, CHUNK = 8_192, 1_024
 
