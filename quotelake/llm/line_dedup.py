@@ -6,8 +6,12 @@ line are ordered from rare to common, so two matching lines must share one of th
 Candidates meet on such a word; their lengths, the word's positions and a 64-bit signature of
 each set bound the overlap they can still reach, and the survivors are verified.
 
-Equal word sets are collapsed before the join, so a line that stands in a third of all
-documents counts once. Everything runs as DataFrame expressions; words are 31-bit hashes.
+Copies don't pair up with each other. Equal word sets are collapsed before the join, so a line
+that stands in a third of all documents counts once. Of a group of near copies, most match the
+group's earliest line: these are found first, each by one comparison, and the join then only
+looks for earlier matches of the other lines.
+
+Everything runs as DataFrame expressions; words are 31-bit hashes.
 """
 
 from __future__ import annotations
@@ -36,7 +40,9 @@ def _word_sets(docs: DataFrame) -> DataFrame:
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
         F.rlike("content", F.lit(LONG_ENOUGH)))
     place = F.col("id").cast("decimal(38,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
-    words = F.expr(r"array_sort(array_distinct(transform(array_remove(split(lower(content), '\\s+'), ''), w -> hash(w) & 2147483647)))")
+    # Splitting at a plain space is much faster than at a pattern.
+    split = r"if(content rlike '[\\t\\x0B\\f\\r]', split(lower(content), '\\s'), split(lower(content), ' '))"
+    words = F.expr(f"sort_array(array_distinct(transform(array_remove({split}, ''), w -> hash(w) & 2147483647)))")
     return lines.select(place.cast("decimal(38,0)").alias("place"), words.alias("words")).groupBy("words").agg(
         F.min("place").alias("first"))
 
@@ -51,20 +57,51 @@ def _commonness(sets: DataFrame) -> Column:
     return cells.agg(F.sort_array(F.collect_list("cell")).alias("cells")).select(F.col("cells.n")).scalar()
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """(a, b): ids of word sets that may match, each pair once."""
+def _near_earliest(sets: DataFrame) -> DataFrame:
+    """(a, b): ids of sets and of the earliest set with the same two lowest or two highest words.
+
+    Words are hashes, so these are random words of a set, which near copies mostly share.
+    """
+    ends = F.array(F.slice("words", 1, 2), F.slice("words", -2, 2))
+    keys = sets.where(F.size("words") > 1).select("id", "first", F.posexplode(ends).alias("end", "pair")).select(
+        "id", "first", "end", (F.shiftleft(F.col("pair")[0].cast("long"), 32) + F.col("pair")[1]).alias("pair"))
+    earliest = keys.groupBy("end", "pair").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
+    met = keys.join(earliest, ["end", "pair"]).where("first > head").select(F.col("id").alias("a"), "head").distinct()
+    return met.join(sets.select(F.col("id").alias("b"), F.col("first").alias("head")), "head").select("a", "b")
+
+
+def _candidates(sets: DataFrame, gone: DataFrame) -> DataFrame:
+    """(a, b): ids of sets that may match an earlier one, without those in ``gone``, and of the earlier ones."""
     # The table is read inside the lambda. Were it a column of the rows that are exploded, each would get a copy.
-    ranked = sets.select("id", "words", _commonness(sets).alias("common")).select(
-        "id", F.size("words").alias("n"), F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"), F.expr(f"""
-            slice(sort_array(transform(cast(words as array<bigint>), w -> common[w & {SLOTS - 1}] | w)),
+    # A set in ``gone`` has its size negated: it still removes later lines, but fails the length filter as ``a``.
+    ranked = sets.join(gone.withColumn("gone", F.lit(True)), "id", "left").select(
+        "id", "first", "words", "gone", _commonness(sets).alias("common")).select(
+        "id", "first", F.expr("if(gone, -size(words), size(words))").alias("n"),
+        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"), F.expr(f"""
+            slice(sort_array(transform(words, w -> coalesce(common[w & {SLOTS - 1}] | w, 0L))),
                   1, size(words) - cast(ceil(size(words) * 4 / 5) as int) + 1)""").alias("rare"))
-    posts = ranked.select("id", "n", "bits", F.posexplode("rare").alias("at", "word"))
+    posts = ranked.select("id", "first", "n", "bits", F.posexplode("rare").alias("at", "word"))
     a, b = posts.alias("a"), posts.alias("b")
     return a.join(b, F.expr("""
-        a.word = b.word
-        AND (a.n > b.n OR (a.n = b.n AND a.id > b.id)) AND 5 * b.n >= 4 * a.n
-        AND 9 * least(a.n - a.at, b.n - b.at) >= 4 * (a.n + b.n)
-        AND 9 * bit_count(a.bits ^ b.bits) <= a.n + b.n""")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+        a.word = b.word AND a.first > b.first
+        AND 5 * least(a.n, abs(b.n)) >= 4 * greatest(a.n, abs(b.n))
+        AND 9 * least(a.n - a.at, abs(b.n) - b.at) >= 4 * (a.n + abs(b.n))
+        AND 9 * bit_count(a.bits ^ b.bits) <= a.n + abs(b.n)""")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def _matching(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """(id): the sets ``a`` of the pairs whose words match those of ``b``; written to ``folder``."""
+    pairs.write.parquet(f"{folder}-pairs")
+    pairs = sets.sparkSession.read.parquet(f"{folder}-pairs")
+    n = pairs.count()
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sides = sets.join(_beside(met, 2 * n), "id", "left_semi")
+    one = pairs.join(sides.select(F.col("id").alias("a"), F.col("words").alias("wa")), "a")
+    both = one.join(sides.select(F.col("id").alias("b"), F.col("words").alias("wb")), "b")
+    alike = 9 * F.size(F.array_intersect("wa", "wb")) >= 4 * (F.size("wa") + F.size("wb"))
+    both.where(alike).select(F.col("a").alias("id")).distinct().write.parquet(folder)
+    found = sets.sparkSession.read.parquet(folder)
+    return _beside(found, found.count())
 
 
 def first_lines(docs: DataFrame) -> DataFrame:
@@ -72,17 +109,10 @@ def first_lines(docs: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
     _word_sets(docs).select(F.monotonically_increasing_id().alias("id"), "first", "words").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    _candidates(sets).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    n = pairs.count()
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sides = sets.join(_beside(met, 2 * n), "id", "left_semi")
-    one = pairs.join(sides.select(F.col("id").alias("a"), F.col("first").alias("fa"), F.col("words").alias("wa")), "a")
-    both = one.join(sides.select(F.col("id").alias("b"), F.col("first").alias("fb"), F.col("words").alias("wb")), "b")
-    alike = 9 * F.size(F.array_intersect("wa", "wb")) >= 4 * (F.size("wa") + F.size("wb"))
-    later = both.where(alike).select(F.greatest("fa", "fb").alias("first")).distinct()
+    copies = _matching(_near_earliest(sets), sets, f"{folder}/copies")
+    others = _matching(_candidates(sets, copies), sets, f"{folder}/others")
     line = F.pmod(F.col("first"), F.lit(LINES))
-    return sets.select("first").join(later, "first", "left_anti").select(
+    return sets.select("id", "first").join(copies, "id", "left_anti").join(others, "id", "left_anti").select(
         ((F.col("first") - line) / LINES).cast("long").alias("id"), line.cast("int").alias("line"))
 
 
