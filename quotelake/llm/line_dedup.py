@@ -49,12 +49,12 @@ def _word_sets(docs: DataFrame) -> DataFrame:
 
 def _commonness(sets: DataFrame) -> Column:
     """An array with, for each slot of word hashes, the logarithm of how many sets hold such a word, above 32 free bits."""
-    spark = sets.sparkSession
-    counts = sets.select(F.explode("words").alias("word")).groupBy(
-        F.expr(f"word & {SLOTS - 1}").alias("slot")).agg(F.count("*").alias("n"))
-    cells = spark.range(SLOTS).join(counts, F.col("id") == F.col("slot"), "left").select(
-        F.struct(F.col("id").cast("int").alias("slot"), F.shiftleft(F.coalesce(F.round(4 * F.log("n")), F.lit(0)).cast("long"), 32).alias("n")).alias("cell"))
-    return cells.agg(F.sort_array(F.collect_list("cell")).alias("cells")).select(F.col("cells.n")).scalar()
+    words = sets.select(F.explode("words").alias("word")).select(F.expr(f"cast(word & {SLOTS - 1} as bigint)").alias("slot"))
+    every = sets.sparkSession.range(SLOTS).select(F.col("id").alias("slot"))  # so that no slot is absent
+    cells = words.union(every).groupBy("slot").agg(F.shiftleft(F.round(4 * F.log(F.count("*"))).cast("long"), 32).alias("n"))
+    # Slots are put in order block by block, so that no task sorts them all.
+    blocks = cells.groupBy(F.expr("slot div 1024").alias("block")).agg(F.sort_array(F.collect_list(F.struct("slot", "n")))["n"].alias("n"))
+    return blocks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "n")))["n"])).scalar()
 
 
 def _near_earliest(sets: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def _candidates(sets: DataFrame, gone: DataFrame) -> DataFrame:
         F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"), F.expr(f"""
             slice(sort_array(transform(words, w -> coalesce(common[w & {SLOTS - 1}] | w, 0L))),
                   1, size(words) - cast(ceil(size(words) * 4 / 5) as int) + 1)""").alias("rare"))
-    posts = ranked.select("id", "first", "n", "bits", F.posexplode("rare").alias("at", "word"))
+    # No list is empty. A plain explode would first test that, and build each list twice.
+    posts = ranked.select("id", "first", "n", "bits", F.posexplode_outer("rare").alias("at", "word"))
     a, b = posts.alias("a"), posts.alias("b")
     return a.join(b, F.expr("""
         a.word = b.word AND a.first > b.first
