@@ -140,9 +140,9 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.when(F.rlike(text, F.lit(r"\S")), text).otherwise(F.lit(""))
     joined = docs.join(_beside(kept, size), docs[id_col].cast("long") == kept["_id"], "left").withColumn("_lines", F.split(text_col, "\n"))
     unchanged = F.col(text_col).isNull() | F.col(id_col).isNull()
-    out = joined.withColumn("_text", F.when(unchanged, F.col(text_col)).otherwise(text))
-    if not keep_emptied:
-        out = out.where(F.coalesce((F.col("_text") != "") | ~F.rlike(text_col, F.lit(r"\S")), F.lit(True)))
+    # Exploding a list of one text or none builds each text once; a filter after it would build it again.
+    stays = lambda t: F.lit(keep_emptied) | F.coalesce((t != "") | ~F.rlike(text_col, F.lit(r"\S")), F.lit(True))
+    out = joined.select("*", F.explode(F.filter(F.array(F.when(unchanged, F.col(text_col)).otherwise(text)), stays)).alias("_text"))
     return out.select(*[F.col("_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
 
 
