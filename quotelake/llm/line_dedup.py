@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from quotelake.session import run_dir
 
-#: Lines with fewer words ("Yes.", a heading, a bullet) recur rightly and always stay.
-LONG_ENOUGH = r"^\s*\S+\s+\S+\s+\S"
+#: Lines without any word part paragraphs and always stay.
+WORDED = r"\S"
 #: Cells of the table of word frequencies. It orders words; any table gives right results.
 SLOTS = 1 << 20
 #: Rows up to which a side of a join is sent to all executors, some 50 MB.
@@ -36,9 +36,9 @@ def _beside(df: DataFrame, rows: int) -> DataFrame:
 
 
 def _word_sets(docs: DataFrame) -> DataFrame:
-    """(first, words): distinct word sets of the long enough lines, and where each occurs first."""
+    """(first, words): distinct word sets of the lines, and where each occurs first."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
-        F.rlike("content", F.lit(LONG_ENOUGH)))
+        F.rlike("content", F.lit(WORDED)))
     place = F.col("id").cast("decimal(38,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
     # Splitting at a plain space is much faster than at a pattern.
     split = r"if(content rlike '[\\t\\x0B\\f\\r]', split(lower(content), '\\s'), split(lower(content), ' '))"
@@ -106,7 +106,7 @@ def _matching(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
 
 
 def first_lines(docs: DataFrame) -> DataFrame:
-    """(id, line): the long enough lines of (id, text) without an equal or matching line before them."""
+    """(id, line): the lines of (id, text) that hold words, without an equal or matching line before them."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
     _word_sets(docs).select(F.monotonically_increasing_id().alias("id"), "first", "words").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
@@ -122,11 +122,11 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """The documents without lines that match an earlier line, with all their columns.
 
     Earlier means a smaller document id, then a smaller line number; a line goes if any earlier
-    line matches it, whether or not that one stays. Lines of one or two words and blank lines
-    stay. A document that loses all its words comes back with empty text, or not at all
-    unless ``keep_emptied``. Null and empty texts and
-    documents without id are returned as they are. Rows that share an id are treated as one
-    document, so a line that either of them may keep stays in both.
+    line matches it, whether or not that one stays. Short lines count like any other, so nothing
+    is left of a copied document; blank lines stay. A document that loses all its words comes back
+    with empty text, or not at all unless ``keep_emptied``. Null and empty texts and documents
+    without id are returned as they are. Rows that share an id are treated as one document, so a
+    line that either of them may keep stays in both.
     """
     firsts = first_lines(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL"))
     folder = run_dir(docs.sparkSession, "first-lines")
@@ -134,14 +134,14 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kept = docs.sparkSession.read.parquet(folder)
     size = kept.agg(F.sum(F.size("_own") + 4)).first()[0] or 0
     lines = F.col("_lines")  # split once per document
-    short = F.filter(F.transform(lines, lambda l, i: F.when(F.rlike(l, F.lit(LONG_ENOUGH)), F.lit(-1)).otherwise(i)), lambda i: i >= 0)
-    places = F.sort_array(F.concat(short, F.coalesce("_own", F.array().cast("array<int>"))))
+    blank = F.filter(F.transform(lines, lambda l, i: F.when(F.rlike(l, F.lit(WORDED)), F.lit(-1)).otherwise(i)), lambda i: i >= 0)
+    places = F.sort_array(F.concat(blank, F.coalesce("_own", F.array().cast("array<int>"))))
     text = F.array_join(F.transform(F.array_distinct(places), lambda i: F.get(lines, i)), "\n")
-    text = F.when(F.rlike(text, F.lit(r"\S")), text).otherwise(F.lit(""))
+    text = F.when(F.rlike(text, F.lit(WORDED)), text).otherwise(F.lit(""))
     joined = docs.join(_beside(kept, size), docs[id_col].cast("long") == kept["_id"], "left").withColumn("_lines", F.split(text_col, "\n"))
     unchanged = F.col(text_col).isNull() | F.col(id_col).isNull()
     # Exploding a list of one text or none builds each text once; a filter after it would build it again.
-    stays = lambda t: F.lit(keep_emptied) | F.coalesce((t != "") | ~F.rlike(text_col, F.lit(r"\S")), F.lit(True))
+    stays = lambda t: F.lit(keep_emptied) | F.coalesce((t != "") | ~F.rlike(text_col, F.lit(WORDED)), F.lit(True))
     out = joined.select("*", F.explode(F.filter(F.array(F.when(unchanged, F.col(text_col)).otherwise(text)), stays)).alias("_text"))
     return out.select(*[F.col("_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
 

@@ -132,9 +132,9 @@ def lines_left(docs):
         kept = []
         for line in (text or "").split("\n"):
             words = set(line.lower().split())
-            if len(line.split()) < 3 or not any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
+            if not words or not any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                 kept.append(line)
-            if len(line.split()) >= 3:
+            if words:
                 seen.append(words)
         left = "\n".join(kept)
         out[i] = None if text is None else left if left.strip() else ""
@@ -163,6 +163,13 @@ def test_line_dedup_equals_brute_force(spark):
     assert line_dedup.dedupe_lines(df.limit(0)).count() == 0
 
 
+def test_nothing_is_left_of_a_copy_with_short_lines(spark):
+    text = "Contents\n\nA line of several words.\nSee below.\nYes."
+    df = frame(spark, [text, text, "Yes.\nNo.\nsee  BELOW."])
+    assert {x.doc_id: x.text for x in line_dedup.dedupe_lines(df).collect()} == {0: text, 1: "", 2: "No."}
+    assert {x.doc_id for x in line_dedup.dedupe_lines(df, keep_emptied=False).collect()} == {0, 2}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
