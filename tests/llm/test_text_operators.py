@@ -38,6 +38,31 @@ def test_licences_in_order_and_wrapped(spark):
                    7: (["Apache-2.0", "CC-BY-4.0"], []), 8: (["CC-BY-4.0"], [])}
 
 
+def test_licences_with_any_holder_and_in_short_forms(spark):
+    s = licenses.SENTENCES
+    bsd = "\n".join([s["bsd-grant"], "   * " + s["bsd-source"], "   * " + s["bsd-binary"], "   * "])
+    endorse = s["bsd-endorse"].replace("the copyright holder", "Google Inc.").replace("its contributors", "its\ncontributors")
+    advert = s["bsd-advert"][:-1] + ":\nThis product includes software developed by Foo, Inc. and others.\n4. "
+    lgpl = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+            "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.\n\n"
+            + s["lgpl-hope"] + "  See the GNU\nLesser General Public License for more details.")
+    agpl = (s["gpl3-later"].replace("GNU General", "GNU Affero General") + "\n\n" + s["gpl-hope"] + " " + s["agpl-details"])
+    cases = {
+        bsd + endorse: ["BSD-3-Clause"], bsd + s["bsd-author"].replace("the author", "Foo Ltd. and Bar"): ["BSD-3-Clause"],
+        bsd + advert + endorse: ["BSD-4-Clause"], bsd: ["BSD-2-Clause"], lgpl: ["LGPL-2.1-or-later"], agpl: ["AGPL-3.0-or-later"],
+        "Foo is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Released under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "Foo 1.2\nReleased under the GPLv2+\nMore text": ["GPL-2.0-or-later"],
+        "It is distributed under the terms of version 3 of the GNU\nLesser General Public License.": ["LGPL-3.0-only"],
+        "// SPDX-License-Identifier: BSD-3-Clause\nint x;": ["BSD-3-Clause"],
+        "Available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "This is not licensed under the MIT License, version 2.": None, "This was never released under the GPL v2.": None,
+        "We talked under the old tree about version 2.": None,
+    }
+    got = {r.doc_id: (r.licenses, r.unexplained) for r in licenses.scan_licenses(frame(spark, list(cases))).collect()}
+    assert got == {i: (want, []) for i, want in enumerate(cases.values()) if want}
+
+
 def test_every_catalogue_sentence_is_found(spark):
     names = list(licenses.SENTENCES)
     got = {r.doc_id: r.sentence_ids for r in licenses.scan_licenses(frame(spark, list(licenses.SENTENCES.values()))).collect()}
