@@ -48,15 +48,16 @@ def fingerprint(text: str | None, words: int = 3, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fp): fingerprints as signed longs, one row per document."""
+def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                 also: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fp): fingerprints as signed longs, one row per document, and the whole-number columns ``also``."""
     def hashed(batches):
         for b in batches:
             fp = np.array([fingerprint(t, words) for t in b.text], np.uint64)
-            yield pd.DataFrame({"doc_id": b.doc_id, "fp": fp.view(np.int64)})
+            yield pd.DataFrame({"doc_id": b.doc_id, "fp": fp.view(np.int64), **{c: b[c] for c in also}})
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        hashed, "doc_id long, fp long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *also).mapInPandas(
+        hashed, ", ".join(f"{c} long" for c in ("doc_id", "fp", *also)))
 
 
 def covering_masks(bits: int = BITS) -> list[int]:
@@ -95,9 +96,24 @@ def near_duplicates(docs: DataFrame, words: int = 3, id_col: str = "doc_id", tex
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns; rows without id stay."""
-    copies = near_duplicates(docs, words).where("doc_id > component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    """One document of each group, with all its columns: that with the smallest id.
+
+    Rows without id come last. Among rows with equal or missing ids a hash of the text decides,
+    and of rows with the same id and text any one stays.
+    """
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    last = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    fps = cut_lineage(fingerprints(docs.select(last.alias("doc_id"), "text", row.alias("key")), words, also=("key",)))
+    # Groups are named by a fingerprint, since ids can be missing or shared.
+    firsts = fps.groupBy("fp").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    groups = connected_components(linked_fingerprints(firsts.select("fp", F.col("fp").alias("rep"))))
+    kept = firsts.join(groups, firsts["fp"] == groups["node"], "left").groupBy(F.coalesce("component", "fp")).agg(
+        F.min("first")["key"].alias("_key"))
+    repeated = fps.groupBy(F.col("key").alias("_key")).count().where("count > 1")
+    keyed = docs.withColumn("_key", row)
+    once = keyed.join(kept.join(repeated, "_key", "left_anti"), "_key", "left_semi")
+    more = keyed.join(kept.join(repeated, "_key", "left_semi"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(more).drop("_key")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

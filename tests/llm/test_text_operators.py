@@ -225,6 +225,13 @@ def test_simhash_groups_equal_brute_force(spark):
     assert {x.doc_id for x in kept.collect()} == set(group)
 
 
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (4, d), (0, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.text, x.doc_id) for x in kept) == [(a, 1), (b, None), (c, 0), (d, 3)]
+
+
 @pytest.mark.parametrize("i", range(0, 64, 7))
 def test_some_mask_misses_any_two_bits(i):
     masks = [m % (1 << 64) for m in simhash.covering_masks()]
