@@ -8,14 +8,15 @@ budget.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from quotelake.llm.token_files import MAX_CACHED_WORDS, WordEncoder, read_tokenizer
-from quotelake.llm.worker_cache import worker_cache
+from quotelake.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from quotelake.session import cut_lineage
 
 #: Lengths are padded to a multiple of this; it also bounds the histogram to MAX_LENGTH / ALIGN cells.
@@ -25,18 +26,16 @@ MAX_LENGTH = 32_768
 GROUP = 8_192
 
 
-def count_document_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """(doc_id, n_tokens) under a byte-level tokenizer; null and empty texts have 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # as large as its file
+def count_document_tokens(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """(doc_id, n_tokens) under a byte-level vocabulary given by ranks; null and empty texts have 0."""
+    shared = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(read_ranks(ranks_file))})  # as large as its file
 
     def count(batches):
-        encoder = WordEncoder(shared.value)
+        import tiktoken
+
+        encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
         for b in batches:
-            n = []
-            for at in range(0, len(b), 1000):
-                rows = encoder.encode(b.text.iloc[at:at + 1000].tolist(), worker_cache("word-ids", MAX_CACHED_WORDS))
-                n += [sum(map(len, r)) // 4 for r in rows]
-            yield pd.DataFrame({"doc_id": b.doc_id, "n_tokens": n})
+            yield pd.DataFrame({"doc_id": b.doc_id, "n_tokens": [len(encode(t)) if t else 0 for t in b.text]})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(count, "doc_id long, n_tokens long")
 
@@ -95,8 +94,12 @@ def pack(lengths: DataFrame, n_buckets: int = 16, token_budget: int = 65_536, ma
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Batches of the documents of a table by their token counts."""
-    return pack(cut_lineage(count_document_tokens(docs, read_tokenizer(tokenizer_dir))))
+    """Batches of the documents of a table by their token counts.
+
+    ``tokenizer_dir`` holds the vocabulary and is by default the folder that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack(cut_lineage(count_document_tokens(docs, ranks)))
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
