@@ -11,7 +11,9 @@ that stands in a third of all documents counts once. Of a group of near copies,
 group's earliest line: these are found first, each by one comparison, and the join then only
 looks for earlier matches of the other lines.
 
-Everything runs as DataFrame expressions; words are 31-bit hashes.
+Everything runs as DataFrame expressions. Words are 31-bit hashes. Lines of up to ``SHORT`` words also
+carry 64-bit hashes, by which they are compared, since there a single false match would remove a
+different line. Longer lines stay alike in most words even then.
 """
 
 from __future__ import annotations
@@ -19,10 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.columns import unused
 from quotelake.session import run_dir
 
 #: Lines without any word part paragraphs and always stay.
 WORDED = r"\S"
+#: Words up to which lines are compared by 64-bit hashes. Longer lines match with one word more or less.
+SHORT = 8
 #: Cells of the table of word frequencies. It orders words; any table gives right results.
 SLOTS = 1 << 20
 #: Rows up to which a side of a join is sent to all executors, some 50 MB.
@@ -36,15 +41,19 @@ def _beside(df: DataFrame, rows: int) -> DataFrame:
 
 
 def _word_sets(docs: DataFrame) -> DataFrame:
-    """(first, words): distinct word sets of the lines, and where each occurs first."""
+    """(first, words, exact): distinct word sets of the lines, and where each occurs first; ``exact`` is null for long ones."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
         F.rlike("content", F.lit(WORDED)))
     place = F.col("id").cast("decimal(38,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
     # Splitting at a plain space is much faster than at a pattern.
     split = r"if(content rlike '[\\t\\x0B\\f\\r]', split(lower(content), '\\s'), split(lower(content), ' '))"
-    words = F.expr(f"sort_array(array_distinct(transform(array_remove({split}, ''), w -> hash(w) & 2147483647)))")
-    return lines.select(place.cast("decimal(38,0)").alias("place"), words.alias("words")).groupBy("words").agg(
-        F.min("place").alias("first"))
+
+    def hashed(by):
+        return F.expr(f"sort_array(array_distinct(transform(array_remove({split}, ''), w -> {by})))")
+
+    sets = lines.select("content", place.cast("decimal(38,0)").alias("place"), hashed("hash(w) & 2147483647").alias("words"))
+    short = F.when(F.size("words") <= SHORT, hashed("xxhash64(w)"))
+    return sets.select("place", "words", short.alias("exact")).groupBy("words", "exact").agg(F.min("place").alias("first"))
 
 
 def _commonness(sets: DataFrame) -> Column:
@@ -58,13 +67,13 @@ def _commonness(sets: DataFrame) -> Column:
 
 
 def _near_earliest(sets: DataFrame) -> DataFrame:
-    """(a, b): ids of sets and of the earliest set with the same two lowest or two highest words.
+    """(a, b): ids of sets and of the earliest set with the same two lowest, next to lowest or highest words.
 
     Words are hashes, so these are random words of a set, which near copies mostly share.
     """
-    ends = F.array(F.slice("words", 1, 2), F.slice("words", -2, 2))
-    keys = sets.where(F.size("words") > 1).select("id", "first", F.posexplode(ends).alias("end", "pair")).select(
-        "id", "first", "end", (F.shiftleft(F.col("pair")[0].cast("long"), 32) + F.col("pair")[1]).alias("pair"))
+    ends = F.array(F.slice("words", 1, 2), F.slice("words", -2, 2), F.slice("words", 3, 2))
+    keys = sets.where(F.size("words") > 1).select("id", "first", F.posexplode(ends).alias("end", "pair")).where(
+        F.size("pair") == 2).select("id", "first", "end", (F.shiftleft(F.col("pair")[0].cast("long"), 32) + F.col("pair")[1]).alias("pair"))
     earliest = keys.groupBy("end", "pair").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
     met = keys.join(earliest, ["end", "pair"]).where("first > head").select(F.col("id").alias("a"), "head").distinct()
     return met.join(sets.select(F.col("id").alias("b"), F.col("first").alias("head")), "head").select("a", "b")
@@ -97,9 +106,11 @@ def _matching(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     n = pairs.count()
     met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sides = sets.join(_beside(met, 2 * n), "id", "left_semi")
-    one = pairs.join(sides.select(F.col("id").alias("a"), F.col("words").alias("wa")), "a")
-    both = one.join(sides.select(F.col("id").alias("b"), F.col("words").alias("wb")), "b")
-    alike = 9 * F.size(F.array_intersect("wa", "wb")) >= 4 * (F.size("wa") + F.size("wb"))
+    one = pairs.join(sides.select(F.col("id").alias("a"), F.col("words").alias("wa"), F.col("exact").alias("xa")), "a")
+    both = one.join(sides.select(F.col("id").alias("b"), F.col("words").alias("wb"), F.col("exact").alias("xb")), "b")
+    shared = F.when(F.col("xa").isNotNull() & F.col("xb").isNotNull(), F.size(F.array_intersect("xa", "xb"))).otherwise(
+        F.size(F.array_intersect("wa", "wb")))
+    alike = 9 * shared >= 4 * (F.size("wa") + F.size("wb"))
     both.where(alike).select(F.col("a").alias("id")).distinct().write.parquet(folder)
     found = sets.sparkSession.read.parquet(folder)
     return _beside(found, found.count())
@@ -108,7 +119,7 @@ def _matching(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
 def first_lines(docs: DataFrame) -> DataFrame:
     """(id, line): the lines of (id, text) that hold words, without an equal or matching line before them."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
-    _word_sets(docs).select(F.monotonically_increasing_id().alias("id"), "first", "words").write.parquet(f"{folder}/sets")
+    _word_sets(docs).select(F.monotonically_increasing_id().alias("id"), "first", "words", "exact").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     copies = _matching(_near_earliest(sets), sets, f"{folder}/copies")
     others = _matching(_candidates(sets, copies), sets, f"{folder}/others")
@@ -129,21 +140,21 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     line that either of them may keep stays in both.
     """
     firsts = first_lines(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL"))
-    folder = run_dir(docs.sparkSession, "first-lines")
-    firsts.groupBy("id").agg(F.collect_set("line").alias("own")).select(F.col("id").alias("_id"), F.col("own").alias("_own")).write.parquet(folder)
+    folder, (key, own, split, new) = run_dir(docs.sparkSession, "first-lines"), unused(docs, "_id", "_own", "_lines", "_text")
+    firsts.groupBy("id").agg(F.collect_set("line").alias("own")).select(F.col("id").alias(key), F.col("own").alias(own)).write.parquet(folder)
     kept = docs.sparkSession.read.parquet(folder)
-    size = kept.agg(F.sum(F.size("_own") + 4)).first()[0] or 0
-    lines = F.col("_lines")  # split once per document
+    size = kept.agg(F.sum(F.size(own) + 4)).first()[0] or 0
+    lines = F.col(split)  # split once per document
     blank = F.filter(F.transform(lines, lambda l, i: F.when(F.rlike(l, F.lit(WORDED)), F.lit(-1)).otherwise(i)), lambda i: i >= 0)
-    places = F.sort_array(F.concat(blank, F.coalesce("_own", F.array().cast("array<int>"))))
+    places = F.sort_array(F.concat(blank, F.coalesce(own, F.array().cast("array<int>"))))
     text = F.array_join(F.transform(F.array_distinct(places), lambda i: F.get(lines, i)), "\n")
     text = F.when(F.rlike(text, F.lit(WORDED)), text).otherwise(F.lit(""))
-    joined = docs.join(_beside(kept, size), docs[id_col].cast("long") == kept["_id"], "left").withColumn("_lines", F.split(text_col, "\n"))
+    joined = docs.join(_beside(kept, size), docs[id_col].cast("long") == kept[key], "left").withColumn(split, F.split(text_col, "\n"))
     unchanged = F.col(text_col).isNull() | F.col(id_col).isNull()
     # Exploding a list of one text or none builds each text once; a filter after it would build it again.
     stays = lambda t: F.lit(keep_emptied) | F.coalesce((t != "") | ~F.rlike(text_col, F.lit(WORDED)), F.lit(True))
-    out = joined.select("*", F.explode(F.filter(F.array(F.when(unchanged, F.col(text_col)).otherwise(text)), stays)).alias("_text"))
-    return out.select(*[F.col("_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    out = joined.select("*", F.explode(F.filter(F.array(F.when(unchanged, F.col(text_col)).otherwise(text)), stays)).alias(new))
+    return out.select(*[F.col(new).alias(c) if c == text_col else F.col(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import connected_components
+from quotelake.llm.columns import unused
 from quotelake.session import cut_lineage
 
 BITS, RADIUS = 64, 2
@@ -102,18 +103,18 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     and of rows with the same id and text any one stays.
     """
     row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
-    last = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    last, (key,) = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), unused(docs, "_key")
     fps = cut_lineage(fingerprints(docs.select(last.alias("doc_id"), "text", row.alias("key")), words, also=("key",)))
     # Groups are named by a fingerprint, since ids can be missing or shared.
     firsts = fps.groupBy("fp").agg(F.min(F.struct("doc_id", "key")).alias("first"))
     groups = connected_components(linked_fingerprints(firsts.select("fp", F.col("fp").alias("rep"))))
     kept = firsts.join(groups, firsts["fp"] == groups["node"], "left").groupBy(F.coalesce("component", "fp")).agg(
-        F.min("first")["key"].alias("_key"))
-    repeated = fps.groupBy(F.col("key").alias("_key")).count().where("count > 1")
-    keyed = docs.withColumn("_key", row)
-    once = keyed.join(kept.join(repeated, "_key", "left_anti"), "_key", "left_semi")
-    more = keyed.join(kept.join(repeated, "_key", "left_semi"), "_key", "left_semi").dropDuplicates(["_key"])
-    return once.unionByName(more).drop("_key")
+        F.min("first")["key"].alias(key))
+    repeated = fps.groupBy(F.col("key").alias(key)).count().where("count > 1")
+    keyed = docs.withColumn(key, row)
+    once = keyed.join(kept.join(repeated, key, "left_anti"), key, "left_semi")
+    more = keyed.join(kept.join(repeated, key, "left_semi"), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(more).drop(key)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quotelake.llm import (byte_bpe, length_buckets, licenses, line_dedup, simhash, token_files, toxicity, unigram_counts)
 
@@ -195,6 +196,13 @@ def test_nothing_is_left_of_a_copy_with_short_lines(spark):
     assert {x.doc_id for x in line_dedup.dedupe_lines(df, keep_emptied=False).collect()} == {0, 2}
 
 
+def test_different_short_lines_all_stay(spark):
+    df = spark.range(300_000).select("id", F.concat(F.lit("item-"), "id").alias("text"), F.lit("kept").alias("_ID"))
+    left = line_dedup.dedupe_lines(df, id_col="id", keep_emptied=False)
+    assert left.columns == df.columns
+    assert left.where("text = concat('item-', id) AND _ID = 'kept'").count() == 300_000
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
@@ -252,6 +260,17 @@ def test_boundaries_are_optimal():
     assert length_buckets.best_boundaries([5], [2], 3) == [5]
 
 
+def test_packing_counts_the_tokens_of_the_vocabulary(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    library.encode_special_tokens = True
+    want = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(ODD)}
+    rows = length_buckets.pack_documents(frame(spark, ODD)).collect()
+    assert {x.doc_id: x.n_tokens for x in rows} == want
+    assert all(x.bucket_length >= x.n_tokens for x in rows)
+
+
 def test_batches_hold_every_document_within_the_budget(spark):
     r = random.Random(5)
     sizes = [0, 0, 40_000, 70_000, *(int(r.lognormvariate(5, 1)) for _ in range(3000))]
