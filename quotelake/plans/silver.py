@@ -13,6 +13,7 @@ from quotelake.operators import quotes as Q
 from quotelake.operators.polarity import Scorer, score_with
 from quotelake.session import ensure_utc, run_dir
 from quotelake.sources import sinks, tables
+from quotelake.sources.versions import VersionedTable
 
 
 def silver_quote_rows(ticks: DataFrame) -> DataFrame:
@@ -122,9 +123,9 @@ def _with_quote_date(df: DataFrame) -> DataFrame:
     return df.withColumn("quote_date", utc_date(F.col("timestamp")))
 
 
-def write_silver_table(quotes: DataFrame, path: str) -> None:
-    """Store deduplicated quotes partitioned by the UTC date of their quote time."""
-    sinks.replace_table(_with_quote_date(quotes.select(*SILVER_COLUMNS)), path, ["quote_date"])
+def silver_quote_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Deduplicated quotes, split by the UTC date of their quote time."""
+    return VersionedTable(spark, path, "quote_date")
 
 
 def _latest_quotes(rows: DataFrame) -> DataFrame:
@@ -132,25 +133,23 @@ def _latest_quotes(rows: DataFrame) -> DataFrame:
     return _with_quote_date(latest.select(*SILVER_COLUMNS))
 
 
-def upsert_quotes(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str) -> None:
+def upsert_quotes(table: VersionedTable, batch: DataFrame) -> None:
     """Merge a batch of quote rows into the stored table by (coin_id, timestamp).
 
     A batch row replaces the stored row when its (ingested_at, poll_id) is greater; unseen
     keys are inserted. Only the quote dates present in the batch are read and rewritten.
-    Merging the same batch again changes nothing.
+    Readers see the batch whole or not at all. Merging the same batch again changes nothing.
     """
-    incoming = _latest_quotes(batch)
-    sinks.merge_partitions(incoming, path, lambda rows: _latest_quotes(rows), "quote_date", staging_dir)
+    table.merge(_latest_quotes(batch), _latest_quotes)
 
 
 def upsert_silver_quotes(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01 00:00:00",
                          table_dir: str | None = None) -> DataFrame:
     """Builds silver from quotes received before ``cutoff`` (UTC), then merges the rest in as one batch."""
     ensure_utc(spark)
-    base = table_dir or run_dir(spark, "silver")
-    path, staging = f"{base}/quotes", f"{base}/_staging"
+    table = silver_quote_table(spark, f"{table_dir or run_dir(spark, 'silver')}/quotes")
     usd = Q.usd_ticks(tables.quote_ticks(spark, data_dir))
     before = F.col("ingested_at") < F.to_utc_timestamp(F.lit(cutoff), "UTC")
-    write_silver_table(Q.latest_per_key(usd.where(before), SILVER_KEY, SILVER_ORDER, list(Q.QUOTE_VALUES)), path)
-    upsert_quotes(spark, path, usd.where(~before), staging)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    table.replace_days(_latest_quotes(usd.where(before)), None)
+    upsert_quotes(table, usd.where(~before))
+    return table.read().select(*SILVER_COLUMNS)

@@ -3,10 +3,7 @@ uncommitted task output that readers ignore; ``_SUCCESS`` marks a committed tabl
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake import schemas
 
@@ -66,60 +63,3 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def _unfinished(spark: SparkSession, staging_dir: str) -> list[str]:
-    """Merges whose partitions were staged in full but perhaps not all swapped in."""
-    jvm = spark.sparkContext._jvm
-    parent = jvm.org.apache.hadoop.fs.Path(staging_dir)
-    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(parent):
-        return []
-    found = [x.getPath().toString() for x in sorted(fs.listStatus(parent), key=lambda x: x.getModificationTime())]
-    return [x for x in found if committed(spark, x) and not path_exists(spark, f"{x}/_APPLIED")]
-
-
-def _swap_in(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
-    write = replace_partitions if path_exists(spark, path) else replace_table
-    write(spark.read.parquet(staged), path, [partition_col])
-    write_marker(spark, f"{staged}/_APPLIED")
-
-
-def merge_partitions(incoming: DataFrame, path: str, combine, partition_col: str, staging_dir: str) -> None:
-    """Merge rows into a table partitioned by the date ``partition_col``, rewriting only touched partitions.
-
-    ``combine`` reduces the union of stored and incoming rows to the merged rows (for
-    example one row per key, the latest winning); it must be idempotent so that merging
-    the same rows twice changes nothing.
-
-    The merged partitions are first staged in full in a fresh folder under ``staging_dir`` and
-    then swapped in. If a run dies while swapping, stored rows may exist only in the staged
-    copy, so the next merge with the same ``staging_dir`` first repeats that swap. Only the
-    touched dates, at most one per day of data, are read.
-    """
-    spark = incoming.sparkSession
-    for staged in _unfinished(spark, staging_dir):
-        _swap_in(spark, staged, path, partition_col)
-    staged = f"{staging_dir}/{uuid.uuid4().hex}"
-    dates = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not dates:
-        return
-    if path_exists(spark, path):
-        table = spark.read.parquet(path)
-        part = F.col(partition_col).cast(incoming.schema[partition_col].dataType)
-        touched = F.col(partition_col).isin([d for d in dates if d is not None])
-        if None in dates:
-            touched = touched | F.col(partition_col).isNull()
-        incoming = table.where(touched).withColumn(partition_col, part).unionByName(incoming.select(*table.columns))
-    replace_table(combine(incoming), staged, [partition_col])
-    _swap_in(spark, staged, path, partition_col)
-    remove_own_folder(spark, staged)

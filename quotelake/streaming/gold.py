@@ -2,8 +2,8 @@
 
 Quote rows and headline records arrive as one unioned stream. Each micro-batch merges
 its quotes and headlines into the silver tables, then recomputes the gold rows of only
-the dates it touched (a late row updates its own date) and swaps those gold partitions
-in. Gold stays readable throughout: untouched dates are never rewritten.
+the dates it touched (a late row updates its own date) and publishes them as a new version
+of the gold table. Readers see the old version or the new one, never a part or a gap.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.times import epoch_seconds_to_ts, utc_date
+from quotelake.functions.times import epoch_seconds_to_ts
 from quotelake.operators import headlines as H
 from quotelake.operators import metrics as M
 from quotelake.operators.polarity import Scorer
 from quotelake.session import ensure_utc, run_dir
-from quotelake.sources import sinks, tables
+from quotelake.sources import tables
+from quotelake.sources.versions import VersionedTable
 from quotelake.streaming.runner import drain, read_stream
 from quotelake.streaming.silver import QUOTE_COLUMNS, first_source, latest_quotes
 
@@ -54,22 +55,14 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake_dir: str | Non
                          max_files: int | None = None) -> DataFrame:
     ensure_utc(spark)
     lake = lake_dir or run_dir(spark, "stream")
-    quotes_path, news_path, gold_path = f"{lake}/silver/market", f"{lake}/silver/news", f"{lake}/gold/daily_metrics"
+    quotes = VersionedTable(spark, f"{lake}/silver/market", "quote_date")
+    news = VersionedTable(spark, f"{lake}/silver/news", "scrape_date")
+    gold = VersionedTable(spark, f"{lake}/gold/daily_metrics", "calc_date")
     scorer = Scorer(tables.lexicon(spark, data_dir))
 
     def scored(rows: DataFrame) -> DataFrame:
         return scorer.score(first_source(rows))
 
-    def gold_for(dates: DataFrame) -> DataFrame:
-        quotes = spark.read.parquet(quotes_path)
-        news = spark.read.parquet(news_path) if sinks.path_exists(spark, news_path) else None
-        q = quotes.join(dates, quotes["quote_date"].eqNullSafe(dates["_d"]), "left_semi")
-        if news is None:
-            n = spark.createDataFrame([], "source string, title string, timestamp timestamp, sentiment_score float")
-        else:
-            n = news.join(dates, news["scrape_date"].eqNullSafe(dates["_d"]), "left_semi")
-        return M.gold_metrics(q, n).withColumn("day", F.col("calc_date"))
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         q_rows = batch.where(F.col("kind") == "quote").select(
@@ -77,30 +70,14 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake_dir: str | Non
             epoch_seconds_to_ts(F.col("last_updated_at")).alias("timestamp"), "ingested_at", "poll_id",
         ).select(*QUOTE_COLUMNS)
         h_rows = H.with_timestamp(batch.where(F.col("kind") == "headline").select("source", "title", "scraped_at"))
-        touched = []
-        if not q_rows.isEmpty():
-            sinks.merge_partitions(latest_quotes(q_rows), quotes_path, latest_quotes, "quote_date",
-                                   f"{lake}/_staging/quotes")
-            touched.append(q_rows.select(utc_date(F.col("timestamp")).alias("_d")))
-        if not h_rows.isEmpty():
-            sinks.merge_partitions(scored(h_rows), news_path, scored, "scrape_date", f"{lake}/_staging/news")
-            touched.append(h_rows.where(F.col("timestamp").isNotNull()).select(utc_date(F.col("timestamp")).alias("_d")))
-        if touched and sinks.path_exists(spark, quotes_path):
-            dates = touched[0]
-            for more in touched[1:]:
-                dates = dates.unionByName(more)
-            dates = dates.distinct()
-            sinks.replace_table(gold_for(dates), f"{lake}/_staging/g{batch_id}", ["day"])
-            staged = spark.read.parquet(f"{lake}/_staging/g{batch_id}")
-            if sinks.path_exists(spark, gold_path):
-                sinks.replace_partitions(staged, gold_path, ["day"])
-            else:
-                sinks.replace_table(staged, gold_path, ["day"])
-            sinks.remove_own_folder(spark, f"{lake}/_staging/g{batch_id}")
+        touched = {*quotes.merge(latest_quotes(q_rows), latest_quotes), *news.merge(scored(h_rows), scored)}
+        if touched and quotes.exists():
+            headlines = news.read(days=touched) if news.exists() else scored(h_rows)
+            gold.replace_days(M.gold_metrics(quotes.read(days=touched), headlines), touched)
         batch.unpersist()
 
     ticks = read_stream(spark, f"{data_dir}/quote_ticks.parquet", schemas.QUOTE_TICKS, max_files)
     heads = read_stream(spark, f"{data_dir}/raw_headlines.parquet", schemas.RAW_HEADLINES, max_files)
     stream = quote_events(ticks).unionByName(headline_events(heads))
     drain(stream, on_batch, f"{lake}/_checkpoints/gold")
-    return spark.read.parquet(gold_path).select(*M.GOLD_COLUMNS)
+    return gold.read().select(*M.GOLD_COLUMNS)

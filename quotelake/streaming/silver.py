@@ -13,7 +13,8 @@ from quotelake.operators import quotes as Q
 from quotelake.operators.polarity import Scorer
 from quotelake.plans.ingest import land_polls
 from quotelake.session import ensure_utc, run_dir
-from quotelake.sources import sinks, tables
+from quotelake.sources import tables
+from quotelake.sources.versions import VersionedTable
 from quotelake.streaming.runner import drain, read_stream
 
 QUOTE_COLUMNS = ["coin_id", *Q.QUOTE_VALUES, "timestamp", "ingested_at", "poll_id"]
@@ -45,18 +46,17 @@ def stream_quotes_to_silver(spark: SparkSession, data_dir: str, lake_dir: str |
     """Arriving polls: land usable ones to bronze and merge their quotes into silver, per micro-batch."""
     ensure_utc(spark)
     lake = lake_dir or run_dir(spark, "stream")
-    bronze_path, silver_path = f"{lake}/bronze/market", f"{lake}/silver/market"
+    bronze_path, silver = f"{lake}/bronze/market", VersionedTable(spark, f"{lake}/silver/market", "quote_date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         land_polls(batch, bronze_path)
-        incoming = latest_quotes(poll_quotes(batch))
-        sinks.merge_partitions(incoming, silver_path, latest_quotes, "quote_date", f"{lake}/_staging/quotes")
+        silver.merge(latest_quotes(poll_quotes(batch)), latest_quotes)
         batch.unpersist()
 
     stream = read_stream(spark, f"{data_dir}/price_polls.parquet", schemas.PRICE_POLLS, max_files)
     drain(stream, on_batch, f"{lake}/_checkpoints/quotes")
-    return spark.read.parquet(silver_path).select("coin_id", *Q.QUOTE_VALUES, "timestamp")
+    return silver.read().select("coin_id", *Q.QUOTE_VALUES, "timestamp")
 
 
 def stream_headline_scoring(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
@@ -64,16 +64,15 @@ def stream_headline_scoring(spark: SparkSession, data_dir: str, lake_dir: str |
     """Arriving headline records merged into the scored silver headline table, per micro-batch."""
     ensure_utc(spark)
     lake = lake_dir or run_dir(spark, "stream")
-    silver_path = f"{lake}/silver/news"
+    silver = VersionedTable(spark, f"{lake}/silver/news", "scrape_date")
     scorer = Scorer(tables.lexicon(spark, data_dir))
 
     def scored(rows: DataFrame) -> DataFrame:
         return scorer.score(first_source(rows))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = scored(H.with_timestamp(batch))
-        sinks.merge_partitions(incoming, silver_path, scored, "scrape_date", f"{lake}/_staging/news")
+        silver.merge(scored(H.with_timestamp(batch)), scored)
 
     stream = read_stream(spark, f"{data_dir}/raw_headlines.parquet", schemas.RAW_HEADLINES, max_files)
     drain(stream, on_batch, f"{lake}/_checkpoints/news")
-    return spark.read.parquet(silver_path).select(*HEADLINE_COLUMNS, "sentiment_score")
+    return silver.read().select(*HEADLINE_COLUMNS, "sentiment_score")

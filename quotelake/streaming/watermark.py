@@ -15,7 +15,8 @@ from quotelake import schemas
 from quotelake.operators import headlines as H
 from quotelake.operators.polarity import Scorer
 from quotelake.session import ensure_utc, run_dir
-from quotelake.sources import sinks, tables
+from quotelake.sources import tables
+from quotelake.sources.versions import VersionedTable
 from quotelake.streaming.runner import read_stream
 
 
@@ -32,7 +33,7 @@ def stream_sentiment_with_watermark(spark: SparkSession, data_dir: str, lake_dir
                                     lateness: str = "2 days", max_files: int | None = None) -> DataFrame:
     ensure_utc(spark)
     lake = lake_dir or run_dir(spark, "stream")
-    table = f"{lake}/gold/daily_sentiment_closed"
+    table = VersionedTable(spark, f"{lake}/gold/daily_sentiment_closed", "day")
     scorer = Scorer(tables.lexicon(spark, data_dir))
 
     def keep_latest(rows: DataFrame) -> DataFrame:
@@ -42,14 +43,11 @@ def stream_sentiment_with_watermark(spark: SparkSession, data_dir: str, lake_dir
         )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = keep_latest(batch)
-        if not incoming.isEmpty():
-            sinks.merge_partitions(incoming, table, keep_latest, "day", f"{lake}/_staging/days")
+        table.merge(keep_latest(batch), keep_latest)
 
     stream = windowed_sentiment(read_stream(spark, f"{data_dir}/raw_headlines.parquet", schemas.RAW_HEADLINES,
                                             max_files), scorer, lateness)
     query = (stream.writeStream.outputMode("update").foreachBatch(on_batch)
              .option("checkpointLocation", f"{lake}/_checkpoints/watermark").trigger(availableNow=True).start())
     query.awaitTermination()
-    result = spark.read.parquet(table)
-    return result.select("calc_date", (F.col("score_sum") / F.col("news_volume")).alias("avg_sentiment"), "news_volume")
+    return table.read().select("calc_date", (F.col("score_sum") / F.col("news_volume")).alias("avg_sentiment"), "news_volume")

@@ -63,9 +63,9 @@ def test_upsert_equals_dedupe_and_is_idempotent(spark):
     from quotelake.operators.quotes import usd_ticks
 
     late = usd_ticks(tables.quote_ticks(spark, folder)).where(F.col("ingested_at") >= F.lit("2025-04-01").cast("timestamp"))
-    silver.upsert_quotes(spark, f"{base}/quotes", late, f"{base}/_staging_again")
-    again = spark.read.parquet(f"{base}/quotes").select(*want.columns)
-    assert not same(again, want)
+    table = silver.silver_quote_table(spark, f"{base}/quotes")
+    silver.upsert_quotes(table, late)
+    assert not same(table.read().select(*want.columns), want)
 
 
 def test_landing_and_compaction_reruns_add_nothing(spark):

@@ -70,31 +70,3 @@ def test_second_refresh_takes_in_new_polls(spark):
     got = lake.run(polls, pages, lexicon).collect()
     fresh = refresh.LakeRefresh(spark, tempfile.mkdtemp(prefix="quotelake-lake-")).run(polls, pages, lexicon).collect()
     assert early < len(fresh) and not diff_rows(got, fresh, 2)
-
-
-def test_merge_that_dies_while_swapping_loses_nothing(spark, monkeypatch):
-    base = tempfile.mkdtemp(prefix="quotelake-merge-")
-    day = dt.date(2025, 1, 1)
-
-    def latest(rows):
-        return rows.groupBy("k", "day").agg(F.max("v").alias("v")).select("k", "v", "day")
-
-    def merge(rows):
-        df = spark.createDataFrame(rows, "k long, v long, day date")
-        sinks.merge_partitions(df, f"{base}/table", latest, "day", f"{base}/staging")
-
-    merge([(1, 1, day), (2, 1, day), (3, 1, day + dt.timedelta(1)), (4, 1, None)])
-    swap = sinks.replace_partitions
-
-    def dies(df, path, partition_by):
-        # Writes nothing into the touched date, as a stop between deletion and renaming does.
-        swap(df.where("k = 2"), path, partition_by)
-        raise RuntimeError("made-up stop for the test")
-
-    monkeypatch.setattr(sinks, "replace_partitions", dies)
-    with pytest.raises(RuntimeError):
-        merge([(2, 5, day), (4, 7, None)])
-    monkeypatch.setattr(sinks, "replace_partitions", swap)
-    merge([(2, 5, day), (4, 7, None)])
-    got = sorted((r.k, r.v) for r in spark.read.parquet(f"{base}/table").collect())
-    assert got == [(1, 1), (2, 5), (3, 1), (4, 7)]
