@@ -9,8 +9,8 @@ Rules:
 - elements of the tag, matched case-insensitively, outside scripts, styles and comments;
 - an element without its own end tag ends where its enclosing element ends;
 - the text is the element's text with markup removed and entities decoded, each text
-  piece stripped of Unicode white space and the pieces joined with nothing
-  ('Rates <b>fall</b> again' gives 'Ratesfallagain').
+  piece stripped of Unicode white space and the pieces joined with a separator, by default
+  nothing ('Rates <b>fall</b> again' gives 'Ratesfallagain').
 """
 
 from __future__ import annotations
@@ -76,22 +76,34 @@ class _HeadingCollector(HTMLParser):
         self.after_data = False
 
 
-def headings_of(html: str | None, tag: str) -> list[str]:
-    """Heading texts of one page in document order (empty for NULL or empty html)."""
+def heading_pieces(html: str | None, tag: str) -> list[list[str]]:
+    """For each heading of one page, in document order, its stripped text pieces that aren't empty."""
     if not html:
         return []
     parser = _HeadingCollector(tag.lower())
     parser.feed(html)
     parser.close()
-    return ["".join(p.strip() for p in pieces) for pieces in parser.pieces]
+    return [[p.strip() for p in pieces if p.strip()] for pieces in parser.pieces]
 
 
-def extract_headings(html: Column, tag: str = "h3") -> Column:
-    """``array<string>`` of the page's heading texts, in document order."""
-    wanted = tag.lower()
+def headings_of(html: str | None, tag: str, separator: str = "") -> list[str]:
+    """Heading texts of one page in document order (empty for NULL or empty html)."""
+    return [separator.join(pieces) for pieces in heading_pieces(html, tag)]
+
 
+def extract_heading_pieces(html: Column, tag: str = "h3") -> Column:
+    """``array<array<string>>``: the text pieces of each of the page's headings, in document order."""
+    @F.pandas_udf("array<array<string>>")
+    def _pieces(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: heading_pieces(page, tag))
+
+    return _pieces(html)
+
+
+def extract_headings(html: Column, tag: str = "h3", separator: str = "") -> Column:
+    """``array<string>`` of the page's heading texts, in document order."""
     @F.pandas_udf("array<string>")
     def _headings(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda page: headings_of(page, wanted))
+        return pages.map(lambda page: headings_of(page, tag, separator))
 
     return _headings(html)

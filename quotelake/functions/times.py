@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def date_in_zone(zone: str) -> Callable[[Column], Column]:
+    """The calendar date of a timestamp in an IANA time zone, daylight saving observed."""
+    return lambda ts: utc_date(F.from_utc_timestamp(ts, zone))
+
+
 def epoch_utc_date(seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))

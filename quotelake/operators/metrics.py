@@ -9,7 +9,9 @@ rounding tie is rounded half away from zero instead of by floating-point acciden
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import utc_date, week_start
@@ -32,34 +34,30 @@ def daily_sentiment(scored: DataFrame) -> DataFrame:
     )
 
 
-def _sentiment_by_day(scored: DataFrame) -> DataFrame:
-    return (
-        scored.where(F.col("timestamp").isNotNull())
-        .withColumn("calc_date", utc_date(F.col("timestamp")))
-        .groupBy("calc_date")
-        .agg(exact_mean_rounded("sentiment_score", 4).alias("sentiment_index"), F.count("*").alias("news_count"))
-    )
+def _sentiment_by_day(scored: DataFrame, keys: list[str]) -> DataFrame:
+    return scored.groupBy(*keys).agg(
+        exact_mean_rounded("sentiment_score", 4).alias("sentiment_index"), F.count("*").alias("news_count"))
 
 
-def _market_by_day(quotes: DataFrame) -> DataFrame:
-    return (
-        quotes.withColumn("calc_date", utc_date(F.col("timestamp")))
-        .groupBy("calc_date", "coin_id")
-        .agg(exact_mean_rounded("price_usd", 2).alias("price_usd"), F.max("volume_24h").alias("peak_volume"))
-    )
+def _market_by_day(quotes: DataFrame, keys: list[str]) -> DataFrame:
+    return quotes.groupBy(*keys, "coin_id").agg(
+        exact_mean_rounded("price_usd", 2).alias("price_usd"), F.max("volume_24h").alias("peak_volume"))
 
 
-def gold_metrics(quotes: DataFrame, scored: DataFrame) -> DataFrame:
+def gold_metrics(quotes: DataFrame, scored: DataFrame, day: Callable[[Column], Column] = utc_date,
+                 also: tuple[str, ...] = ()) -> DataFrame:
     """Daily metrics per asset; every asset on a date shares that date's sentiment.
 
     Days without news get sentiment 0.0 and count 0; days without quotes give no row;
-    quotes without a time form a NULL-date row per asset.
+    quotes without a time form a NULL-date row per asset. ``day`` gives the date of a time.
+    Columns ``also``, which both inputs have, keep several states of the same day apart.
     """
-    market = _market_by_day(quotes)
-    news = _sentiment_by_day(scored)
-    joined = market.join(news, "calc_date", "left")
+    keys, date = [*also, "calc_date"], day(F.col("timestamp"))
+    market = _market_by_day(quotes.withColumn("calc_date", date), keys)
+    news = _sentiment_by_day(scored.where(F.col("timestamp").isNotNull()).withColumn("calc_date", date), keys)
+    joined = market.join(news, keys, "left")
     return joined.select(
-        "calc_date",
+        *keys,
         "coin_id",
         "price_usd",
         "peak_volume",

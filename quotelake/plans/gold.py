@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.labels import capitalized, price_label, sentiment_colour
+from quotelake.functions.times import date_in_zone
 from quotelake.operators import metrics as M
 from quotelake.operators import quotes as Q
 from quotelake.plans.silver import scored_headline_rows
@@ -132,3 +133,11 @@ def sql_over_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir))
     register_silver_views(quotes, scored)
     return spark.sql(DAILY_METRICS_SQL)
+
+
+def local_day_metrics(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
+    """Daily metrics by the calendar day of a time zone, for readers whose market day is not the UTC day."""
+    ensure_utc(spark)
+    quotes = Q.dedupe_quotes(tables.quote_ticks(spark, data_dir))
+    scored = scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir))
+    return M.gold_metrics(quotes, scored, date_in_zone(zone))

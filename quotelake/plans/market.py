@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators import events as E
 from quotelake.operators import market as K
+from quotelake.operators import metrics as M
 from quotelake.operators import quotes as Q
+from quotelake.plans.silver import scored_headline_rows
 from quotelake.sources import tables
 
 
@@ -80,3 +83,9 @@ def missing_asset_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_anomalies(spark: SparkSession, data_dir: str, tolerance: float = 0.2) -> DataFrame:
     """Quotes straying more than ``tolerance`` from the asset's median price that day."""
     return K.price_anomalies(_quotes(spark, data_dir), tolerance)
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A capitalisation-weighted price index of the whole market beside the day's news tone."""
+    news = M.daily_sentiment(scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir)))
+    return E.market_index(_quotes(spark, data_dir), news)

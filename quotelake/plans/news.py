@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators import events as E
 from quotelake.operators import headlines as H
 from quotelake.operators import news as N
 from quotelake.operators import quotes as Q
@@ -102,3 +103,8 @@ def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_sentiment_impulse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset and hour: mention sentiment beside the return to the next hour's close."""
     return N.hourly_sentiment_impulse(_scored(spark, data_dir), _quotes(spark, data_dir), _assets(spark, data_dir))
+
+
+def explain_price_moves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each asset's sharpest hourly price moves with the headlines about it around that time."""
+    return E.explain_moves(_quotes(spark, data_dir), _scored(spark, data_dir), _assets(spark, data_dir), k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators import feed as E
 from quotelake.operators import files as bronze_files
 from quotelake.operators import headlines as H
 from quotelake.operators import polls as P
@@ -60,3 +61,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_coverage_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested asset: answered, null and missing counts across usable polls."""
     return P.request_coverage(tables.price_polls(spark, data_dir))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When polls stopped bringing usable data, for how long, and how many calls were wasted."""
+    return E.outages(tables.price_polls(spark, data_dir))
+
+
+def reconcile_quote_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of receipt, what became of every poll and quote on the way to the silver table."""
+    return E.reconcile(tables.price_polls(spark, data_dir))

@@ -554,3 +554,84 @@ SELECT t.coin_id, t.hour, t.n_mentions, t.avg_sentiment, o.close, n.close AS nex
 FROM t LEFT JOIN o ON t.coin_id = o.coin_id AND t.hour = o.hour
 LEFT JOIN o n ON t.coin_id = n.coin_id AND n.hour = t.hour + INTERVAL 1 HOUR
 """
+
+
+def _metrics_by_day(day: str) -> str:
+    """The daily metrics with another date for a time."""
+    return DAILY_METRICS_SQL.replace(_utc_date('"timestamp"'), day)
+
+
+LOCAL_DAY_METRICS_SQL = _metrics_by_day("""CAST("timestamp" AT TIME ZONE 'America/New_York' AS DATE)""")
+
+FEED_OUTAGES_SQL = f"""
+WITH p AS (
+  SELECT p.*, u.poll_id IS NOT NULL AS ok FROM price_polls p LEFT JOIN {_USABLE_POLLS} u USING (poll_id)),
+r AS (SELECT *, count(*) FILTER (WHERE ok) OVER (ORDER BY ingested_at, poll_id) AS run FROM p),
+n AS (SELECT run - 1 AS run, ingested_at AS recovered_at FROM r WHERE ok)
+SELECT arg_min(poll_id, (ingested_at, poll_id)) AS first_poll_id, min(ingested_at) AS started_at, any_value(recovered_at) AS recovered_at,
+       epoch_us(any_value(recovered_at)) / 60e6 - epoch_us(min(ingested_at)) / 60e6 AS minutes, count(*) AS n_polls,
+       count(*) FILTER (WHERE status >= 400) AS n_http_error
+FROM r LEFT JOIN n USING (run) WHERE NOT ok GROUP BY run
+"""
+
+RECONCILE_QUOTE_LAYERS_SQL = f"""
+WITH u AS ({_USABLE_POLLS[1:-1]}),
+f AS (SELECT *, row_number() OVER (PARTITION BY coin_id, "timestamp" ORDER BY ingested_at DESC, poll_id DESC) = 1 AS wins
+      FROM ({FLATTEN_QUOTES_SQL})),
+e AS (SELECT {_utc_date('u.ingested_at')} AS day, count(*) AS n_entries, count(*) FILTER (WHERE json_type(e.value) <> 'OBJECT') AS n_no_quote
+      FROM u, json_each(u.body) e
+      WHERE list_contains(string_split(u.vs_currency, ','), 'usd') AND NOT starts_with(e.key, '_') GROUP BY 1),
+s AS (SELECT {_utc_date('ingested_at')} AS day, count(*) FILTER (WHERE NOT wins) AS n_superseded, count(*) FILTER (WHERE wins) AS n_silver
+      FROM f GROUP BY 1),
+p AS (SELECT {_utc_date('p.ingested_at')} AS day, count(*) AS n_polls, count(*) FILTER (WHERE u.poll_id IS NULL) AS n_unusable,
+             count(*) FILTER (WHERE NOT list_contains(string_split(u.vs_currency, ','), 'usd')) AS n_no_usd
+      FROM price_polls p LEFT JOIN u USING (poll_id) GROUP BY 1)
+SELECT day, n_polls, n_unusable, n_no_usd, coalesce(n_entries, 0) AS n_entries, coalesce(n_no_quote, 0) AS n_no_quote,
+       coalesce(n_superseded, 0) AS n_superseded, coalesce(n_silver, 0) AS n_silver
+FROM p LEFT JOIN e USING (day) LEFT JOIN s USING (day)
+"""
+
+EXPLAIN_PRICE_MOVES_SQL = f"""
+WITH {_MENTIONS.strip()},
+c AS (SELECT coin_id, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, arg_max(price_usd, "timestamp") AS close
+      FROM ({DEDUPE_QUOTES_SQL}) WHERE price_usd > 0 AND "timestamp" IS NOT NULL GROUP BY ALL),
+v AS (SELECT c.*, p.close AS prev_close, c.close / p.close - 1 AS move
+      FROM c JOIN c p ON p.coin_id = c.coin_id AND p.hour = c.hour - INTERVAL 1 HOUR),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY coin_id ORDER BY abs(move) DESC, hour) AS INT) AS rank FROM v QUALIFY rank <= 10)
+SELECT k.coin_id, k.rank, k.hour, k.prev_close, k.close, k.move, count(m.coin_id) AS n_headlines,
+       avg(CAST(m.sentiment_score AS DOUBLE)) AS avg_sentiment,
+       coalesce(list_sort(list(DISTINCT m.title) FILTER (WHERE m.title IS NOT NULL)), []) AS titles
+FROM k LEFT JOIN m ON m.coin_id = k.coin_id AND m."timestamp" >= k.hour - INTERVAL 3 HOUR AND m."timestamp" < k.hour + INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
+_DAY_CLOSES = f"""
+c AS (SELECT coin_id, {_utc_date('"timestamp"')} AS day, arg_max(price_usd, "timestamp") AS close,
+             max(ROW("timestamp", market_cap))[2] AS cap
+      FROM ({DEDUPE_QUOTES_SQL}) WHERE price_usd > 0 AND "timestamp" IS NOT NULL GROUP BY ALL)"""
+
+NEWS_EVENT_STUDY_SQL = f"""
+WITH {_DAY_CLOSES.strip()},
+r AS (SELECT c.coin_id, c.day, c.close / p.close - 1 AS ret FROM c JOIN c p ON p.coin_id = c.coin_id AND p.day = c.day - 1),
+a AS (SELECT coin_id, day, ret - avg(ret) OVER (PARTITION BY day) AS ab FROM r),
+s AS (
+  SELECT CASE WHEN e.avg_sentiment > 0 THEN 'positive' ELSE 'negative' END AS direction, CAST(a.day - e.calc_date AS INT) AS day_offset,
+         count(*) AS n_events, avg(ab) AS mean_abnormal, stddev_samp(ab) AS sd
+  FROM ({ASSET_NEWS_SENTIMENT_SQL}) e JOIN a ON a.coin_id = e.coin_id AND abs(a.day - e.calc_date) <= 5
+  WHERE e.avg_sentiment <> 0 GROUP BY 1, 2)
+SELECT direction, day_offset, n_events, mean_abnormal, CASE WHEN sd > 0 THEN mean_abnormal / (sd / sqrt(n_events)) END AS t_stat,
+       sum(mean_abnormal) OVER (PARTITION BY direction ORDER BY day_offset) AS cum_abnormal
+FROM s
+"""
+
+MARKET_INDEX_SQL = f"""
+WITH {_DAY_CLOSES.strip()},
+d AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT day FROM c)),
+r AS (SELECT d.day, count(p.cap) AS n_assets, sum((c.close / p.close - 1) * p.cap) / sum(p.cap) AS ret
+      FROM d LEFT JOIN c p ON p.day = d.before AND p.cap > 0
+             AND EXISTS (FROM c x WHERE x.coin_id = p.coin_id AND x.day = d.day)
+      LEFT JOIN c ON c.coin_id = p.coin_id AND c.day = d.day GROUP BY d.day)
+SELECT r.day AS calc_date, n_assets, ret, 100 * product(1 + coalesce(ret, 0)) OVER (ORDER BY r.day) AS level,
+       coalesce(avg_sentiment, 0.0) AS avg_sentiment, coalesce(news_volume, 0) AS news_volume
+FROM r LEFT JOIN ({DAILY_SENTIMENT_SQL}) s ON s.calc_date = r.day
+"""

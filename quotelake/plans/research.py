@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators import events as E
 from quotelake.operators import market as K
 from quotelake.operators import metrics as M
 from quotelake.operators import models as ML
@@ -71,3 +72,10 @@ def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per news source: how well its day sentiment lines up with next-day returns."""
     scored = scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir))
     return RS.source_reliability(_returns(spark, data_dir), scored)
+
+
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How assets move against the market in the days around good and bad news about them."""
+    ticks = tables.quote_ticks(spark, data_dir)
+    scored = scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir))
+    return E.event_study(Q.dedupe_quotes(ticks), scored, ticks.select("coin_id"))

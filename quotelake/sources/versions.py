@@ -84,6 +84,12 @@ class VersionedTable:
         paths = [f"{self.path}/{found['folders'][d]}/_day={d}" for d in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that only earlier versions read. Deleting them forgets those versions, which is left to housekeeping."""
+        used = {f"{folder}/_day={day}" for day, folder in self._find(None)["folders"].items()}
+        held = [f"data/{f}/{day}" for f in self._files("data") for day in self._files(f"data/{f}") if day.startswith("_day=")]
+        return [f"{self.path}/{f}" for f in held if f not in used]
+
     def replace_days(self, rows: DataFrame, days: Iterable[date | None] | None, name: str | None = None) -> None:
         """Publishes a version in which ``rows`` stand for all rows of ``days``, or of the whole table for None.
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from quotelake.plans import gold, ingest, market, news, quality, silver
+from quotelake.plans import gold, ingest, market, news, quality, research, silver
 from quotelake.plans import reference_sql as R
 from tests.compare import diff_rows
 from tests.conftest import duck_for, scale_dir
@@ -64,6 +64,12 @@ CASES = {
     "scan_headline_batches": (ingest.scan_headline_batches, R.SCAN_HEADLINE_BATCHES_SQL),
     "flatten_market_files": (ingest.flatten_market_files, R.FLATTEN_MARKET_FILES_SQL),
     "schema_drift_report": (quality.schema_drift_report, R.SCHEMA_DRIFT_REPORT_SQL),
+    "local_day_metrics": (gold.local_day_metrics, R.LOCAL_DAY_METRICS_SQL),
+    "feed_outages": (quality.feed_outages, R.FEED_OUTAGES_SQL),
+    "reconcile_quote_layers": (quality.reconcile_quote_layers, R.RECONCILE_QUOTE_LAYERS_SQL),
+    "explain_price_moves": (news.explain_price_moves, R.EXPLAIN_PRICE_MOVES_SQL),
+    "news_event_study": (research.news_event_study, R.NEWS_EVENT_STUDY_SQL),
+    "market_index": (market.market_index, R.MARKET_INDEX_SQL),
     "quote_coverage_by_request": (quality.quote_coverage_by_request, R.QUOTE_COVERAGE_BY_REQUEST_SQL),
 }
 
