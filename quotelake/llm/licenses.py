@@ -225,10 +225,26 @@ def _anchors(sentences: dict[str, str], least: int = 6) -> list[str]:
 
 
 def _edge_patterns(sentences: dict[str, str]) -> tuple[str, str]:
-    """Patterns of a line break before the first three words, and after the last two, of a known sentence."""
+    """Patterns of a line break before the first three words, and after the last two, of a known sentence.
+
+    The same words can stand inside another sentence. A break there is a mere line wrap, which the
+    word before or after it tells.
+    """
     words = [re.findall(r"[\w.]*\w", s.lower()) for s in sentences.values()]
-    either = lambda parts: "|".join(sorted({r"[^\w\n]+".join(map(re.escape, p)) for p in parts}))
-    return (rf"(?i)\n(?=\W*(?:{either(w[:3] for w in words)})\b)", rf"(?i)(\b(?:{either(w[-2:] for w in words)})[^\w\n]*)\n")
+    openings, closings = sorted({tuple(w[:3]) for w in words}), sorted({tuple(w[-2:]) for w in words})
+
+    def beside(part: tuple[str, ...], step: int) -> str:
+        """The words that stand right before (-1) or after (1) ``part`` inside known sentences."""
+        n = len(part)
+        at = [(w, i - 1 if step < 0 else i + n) for w in words for i in range(len(w) - n + 1) if tuple(w[i:i + n]) == part]
+        return "|".join(sorted({re.escape(w[i]) for w, i in at if 0 <= i < len(w)}))
+
+    def joined(part: tuple[str, ...]) -> str:
+        return r"[^\w\n]+".join(map(re.escape, part))
+
+    first = "|".join((rf"(?<!\b(?:{x})[^\w\n]{{0,9}})" if (x := beside(p, -1)) else "") + rf"\n(?=\W*{joined(p)}\b)" for p in openings)
+    last = "|".join(rf"\b{joined(p)}[^\w\n]*(?=\n" + (rf"(?!\W*(?:{x})\b)" if (x := beside(p, 1)) else "") + ")" for p in closings)
+    return f"(?i)(?:{first})", f"(?i)({last})\n"
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -255,7 +271,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         *HOLDERS, (r"(?<=\d)\+(?!\w)", " or later"),
         (r"(?i)\bSPDX-License-Identifier:[ \t]*([^\n]*)", "\n\nLicensed under $1\n\n"),
         # A short notice often ends with its line, without a full stop.
-        (r"(?i)(\bunder\b[^\n]{0,200}?(?:\d|\blater|\blicen[sc]e|\bversion|\bGPL)\)?)[ \t]*\n(?!\W*(?:v?\d|\(|(?:or|of|as|only|and|clause|v|version|either|which|international|unported)\b))",
+        (r"(?i)(\bunder\b[^\n]{0,200}?(?:\d|\blater|\blicen[sc]e|\bversion|\bGPL)\)?)[ \t]*\n(?!\W*(?:v?\d|\(|(?:or|of|as|only|and|clause|v|version|either|which|international|unported|is)\b))",
          "$1\n\n")])
     body = F.regexp_replace(F.regexp_replace(body, closing, "$1\n\n"), opening, "\n\n")
     # An enumerator such as "1." or "(b)" is no sentence and doesn't part its neighbours.

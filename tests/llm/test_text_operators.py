@@ -64,6 +64,13 @@ def test_licences_with_any_holder_and_in_short_forms(spark):
     assert got == {i: (want, []) for i, want in enumerate(cases.values()) if want}
 
 
+def test_catalogue_sentences_may_wrap_at_any_word(spark):
+    cases = [(name, " ".join(words[:i]) + "\n" + " ".join(words[i:]))
+             for name, text in licenses.SENTENCES.items() for words in [text.split()] for i in range(1, len(words))]
+    found = {r.doc_id: r.sentence_ids for r in licenses.scan_licenses(frame(spark, [t for _, t in cases])).collect()}
+    assert [(n, t, found.get(i)) for i, (n, t) in enumerate(cases) if found.get(i) != [n]] == []
+
+
 def test_every_catalogue_sentence_is_found(spark):
     names = list(licenses.SENTENCES)
     got = {r.doc_id: r.sentence_ids for r in licenses.scan_licenses(frame(spark, list(licenses.SENTENCES.values()))).collect()}
