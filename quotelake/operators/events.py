@@ -91,3 +91,58 @@ def market_index(quotes: DataFrame, daily_news: DataFrame) -> DataFrame:
     return dates.select("calc_date").join(returns, "calc_date", "left").join(daily_news, "calc_date", "left").select(
         "calc_date", F.coalesce("n_assets", F.lit(0)).cast("long").alias("n_assets"), "ret", level.alias("level"),
         F.coalesce("avg_sentiment", F.lit(0.0)).alias("avg_sentiment"), F.coalesce("news_volume", F.lit(0)).cast("long").alias("news_volume"))
+
+
+def backtest(quotes: DataFrame, scored: DataFrame, asset_ids: DataFrame) -> DataFrame:
+    """Day by day, holding assets with good news the day before and shorting those with bad, beside holding all.
+
+    An asset is bought and sold at the first price of a day. Windows over one row per asset and day, or per day.
+    """
+    day = utc_date(F.col("timestamp"))
+    opens = quotes.where((F.col("price_usd") > 0) & F.col("timestamp").isNotNull()).groupBy("coin_id", day.alias("calc_date")).agg(
+        F.min_by("price_usd", "timestamp").alias("open"))
+    following = F.lead("open").over(Window.partitionBy("coin_id").orderBy("calc_date"))
+    returns = opens.withColumn("ret", following / F.col("open") - 1).where("ret IS NOT NULL")
+    tone = asset_news_sentiment(scored, asset_ids).select(
+        "coin_id", F.date_add("calc_date", 1).alias("calc_date"), F.signum("avg_sentiment").alias("position"))
+    held, position = returns.join(tone, ["coin_id", "calc_date"], "left"), F.col("position")
+    days = held.groupBy("calc_date").agg(
+        F.count_if(position > 0).alias("n_long"), F.count_if(position < 0).alias("n_short"),
+        F.coalesce(F.avg(F.when(position != 0, position * F.col("ret"))), F.lit(0.0)).alias("ret"), F.avg("ret").alias("hold_ret"))
+    so_far = Window.orderBy("calc_date").rowsBetween(Window.unboundedPreceding, 0)
+    grown = days.withColumn("equity", F.product(1 + F.col("ret")).over(so_far)).withColumn(
+        "hold_equity", F.product(1 + F.col("hold_ret")).over(so_far))
+    peak = F.greatest(F.lit(1.0), F.max("equity").over(so_far))
+    return grown.withColumn("drawdown", F.col("equity") / peak - 1)
+
+
+def hourly_panel(quotes: DataFrame, scored: DataFrame, asset_ids: DataFrame, hours: int = 24) -> DataFrame:
+    """One row per asset and hour from its first quote to its last, with prices carried forward and recent news.
+
+    Quotes and headlines are reduced to one row per asset and hour first; windows then run over an
+    asset's hours, which the calendar bounds.
+    """
+    valid = quotes.where((F.col("price_usd") > 0) & F.col("timestamp").isNotNull())
+    last = valid.groupBy("coin_id", utc_hour(F.col("timestamp")).alias("hour")).agg(
+        F.max_by(F.struct("timestamp", "price_usd"), "timestamp").alias("quote"))
+    every = last.groupBy("coin_id").agg(F.explode(F.sequence(F.min("hour"), F.max("hour"), F.expr(HOUR))).alias("hour"))
+    in_order = Window.partitionBy("coin_id").orderBy("hour")
+    filled = every.join(last, ["coin_id", "hour"], "left").withColumn(
+        "quote", F.last("quote", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    price = F.col("price_usd")
+    age = (F.unix_micros(F.col("hour") + F.expr(HOUR)) - F.unix_micros("quote.timestamp")) / F.lit(60e6)
+    prices = filled.select("coin_id", "hour", "quote.price_usd", age.alias("age_minutes")).withColumn("step", price / F.lag(price).over(in_order) - 1)
+    recent = in_order.rowsBetween(1 - hours, 0)
+    prices = prices.select(
+        "coin_id", "hour", "price_usd", "age_minutes", (price / F.lag(price, hours).over(in_order) - 1).alias("ret_24h"),
+        (F.lead(price, hours).over(in_order) / price - 1).alias("next_24h"),
+        F.when(F.count("step").over(recent) == hours, F.stddev_samp("step").over(recent)).alias("volatility"))
+
+    # Hours with news only, such as those before an asset's first quote, take part until the sums are made.
+    news = mentions(scored, asset_ids).groupBy("coin_id", utc_hour(F.col("timestamp")).alias("hour")).agg(
+        F.count("*").alias("n"), F.sum(F.col("sentiment_score").cast("double")).alias("score"))
+    day = Window.partitionBy("coin_id").orderBy(F.unix_seconds("hour")).rangeBetween(-3600 * (hours - 1), 0)
+    n = F.coalesce(F.sum("n").over(day), F.lit(0))
+    both = prices.join(news, ["coin_id", "hour"], "full").withColumn("n_news", n).withColumn(
+        "avg_sentiment", F.when(n > 0, F.sum("score").over(day) / n).otherwise(0.0))
+    return both.where("price_usd IS NOT NULL").drop("n", "score")

@@ -62,3 +62,20 @@ def reconcile(polls: DataFrame) -> DataFrame:
     counts = ("n_entries", "n_no_quote", "n_superseded", "n_silver")
     return received.join(fate, "day", "left").select(
         "day", "n_polls", "n_unusable", "n_no_usd", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def trace_metrics(polls: DataFrame, harvested: DataFrame) -> DataFrame:
+    """For each gold row the polls behind its quotes, the polls whose quotes were replaced, and the pages behind its news."""
+    entries = P.object_entries(P.quotes_currency(polls, "usd").select("poll_id", "ingested_at", "snapshot"))
+    quotes = entries.select("coin_id", "poll_id", epoch_seconds_to_ts(J.number_field(F.col("entry"), "last_updated_at", "bigint")).alias("timestamp"),
+                            F.struct("ingested_at", "poll_id").alias("arrival"))
+    survives = F.col("arrival") == F.max("arrival").over(Window.partitionBy("coin_id", "timestamp"))
+
+    def ids(of) -> F.Column:
+        return F.sort_array(F.collect_set(of))
+
+    rows = quotes.withColumn("survives", survives).groupBy(utc_date(F.col("timestamp")).alias("calc_date"), "coin_id").agg(
+        ids(F.when(F.col("survives"), F.col("poll_id"))).alias("poll_ids"),
+        ids(F.when(~F.col("survives"), F.col("poll_id"))).alias("superseded_poll_ids"))
+    pages = harvested.groupBy(F.col("ingest_date").alias("calc_date")).agg(ids("page_id").alias("page_ids"))
+    return rows.join(pages, "calc_date", "left").withColumn("page_ids", F.coalesce("page_ids", F.array().cast("array<long>")))

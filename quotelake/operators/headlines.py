@@ -167,3 +167,21 @@ def approx_top_titles(records: DataFrame, support: float = 0.002) -> DataFrame:
     counts = titled.groupBy("title").agg(F.count("*").alias("approx_count"))
     total = titled.select(F.count("*")).scalar()
     return counts.where(F.col("approx_count") > total * F.lit(support)).select("title", "approx_count")
+
+
+def first_reporters(records: DataFrame, min_length: int = 15) -> DataFrame:
+    """For each ordered pair of sources with a common story: how often one was earlier, and by how much.
+
+    A story is reduced to one row per source before sources are paired, so a pair meets once per
+    story however often it was scraped.
+    """
+    from quotelake.operators.ranking import nearest_rank_percentiles
+
+    stories = normalized_rows(records).where(code_points(F.col("norm")) > min_length)
+    first = stories.groupBy("norm", "source").agg(F.min("timestamp").alias("at"))
+    later = first.select("norm", F.col("source").alias("other"), F.col("at").alias("other_at"))
+    lead = (F.unix_micros("other_at") - F.unix_micros("at")) / F.lit(3600e6)
+    pairs = first.join(later, "norm").where("source <> other").select("source", "other", lead.alias("lead"))
+    counts = pairs.groupBy("source", "other").agg(F.count("*").alias("n_shared"), F.count_if(F.col("lead") > 0).alias("n_first"))
+    median = nearest_rank_percentiles(pairs.where("lead > 0"), ["source", "other"], "lead", {"median_lead_hours": 0.5}).drop("n")
+    return counts.join(median, ["source", "other"], "left")

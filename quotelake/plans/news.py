@@ -9,6 +9,7 @@ from quotelake.operators import events as E
 from quotelake.operators import headlines as H
 from quotelake.operators import news as N
 from quotelake.operators import quotes as Q
+from quotelake.operators import topics
 from quotelake.operators.polarity import Scorer
 from quotelake.plans.silver import scored_headline_rows
 from quotelake.sources import tables
@@ -108,3 +109,14 @@ def hourly_sentiment_impulse(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_price_moves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each asset's sharpest hourly price moves with the headlines about it around that time."""
     return E.explain_moves(_quotes(spark, data_dir), _scored(spark, data_dir), _assets(spark, data_dir), k)
+
+
+def headline_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """The recurring topics of the headlines, with each topic's share and tone by day."""
+    scored, lexicon = _scored(spark, data_dir), tables.lexicon(spark, data_dir)
+    return topics.topics_by_day(scored, topics.fit_topics(scored, lexicon, k))
+
+
+def who_reports_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources report stories before which others, and by how long."""
+    return H.first_reporters(tables.raw_headlines(spark, data_dir))

@@ -280,9 +280,11 @@ SELECT title, min(ts) AS first_seen, max(ts) AS last_seen, count(DISTINCT ts) AS
 FROM r WHERE ts IS NOT NULL GROUP BY title
 """
 
+_NORM = r"trim(regexp_replace(lower(nfc_normalize(title)), '[\s\p{Z}\x{85}\x{1C}-\x{1F}]+', ' ', 'g'))"
+
 NORMALIZED_TITLE_DEDUPE_SQL = f"""
 WITH r AS (SELECT title, {_parsed('scraped_at')} AS ts,
-                  trim(regexp_replace(lower(nfc_normalize(title)), '[\\s\\p{{Z}}\\x{{85}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g')) AS norm
+                  {_NORM} AS norm
            FROM raw_headlines WHERE title IS NOT NULL)
 SELECT {_utc_date('ts')} AS calc_date, norm, count(*) AS n_rows, min(ts) AS first_seen,
        min(title COLLATE C) FILTER (WHERE ts = first_ts) AS sample_title
@@ -635,3 +637,49 @@ SELECT r.day AS calc_date, n_assets, ret, 100 * product(1 + coalesce(ret, 0)) OV
        coalesce(avg_sentiment, 0.0) AS avg_sentiment, coalesce(news_volume, 0) AS news_volume
 FROM r LEFT JOIN ({DAILY_SENTIMENT_SQL}) s ON s.calc_date = r.day
 """
+
+_NORMALIZED_STORIES = f"""(SELECT norm, source, ts FROM (
+  SELECT source, {_parsed('scraped_at')} AS ts, {_NORM} AS norm FROM raw_headlines WHERE title IS NOT NULL)
+  WHERE ts IS NOT NULL AND length(norm) > 15)"""
+
+WHO_REPORTS_FIRST_SQL = f"""
+WITH f AS (SELECT norm, source, min(ts) AS ts FROM {_NORMALIZED_STORIES} GROUP BY ALL),
+p AS (SELECT a.source, b.source AS other, (epoch_us(b.ts) - epoch_us(a.ts)) / 3600e6 AS lead
+      FROM f a JOIN f b ON a.norm = b.norm AND a.source <> b.source)
+SELECT source, other, count(*) AS n_shared, count(*) FILTER (WHERE lead > 0) AS n_first,
+       list_sort(list(lead) FILTER (WHERE lead > 0))[CAST((count(*) FILTER (WHERE lead > 0) + 1) // 2 AS INT)] AS median_lead_hours
+FROM p GROUP BY ALL
+"""
+
+SENTIMENT_PORTFOLIO_BACKTEST_SQL = f"""
+WITH o AS (SELECT coin_id, {_utc_date('"timestamp"')} AS day, arg_min(price_usd, "timestamp") AS open
+           FROM ({DEDUPE_QUOTES_SQL}) WHERE price_usd > 0 AND "timestamp" IS NOT NULL GROUP BY ALL),
+r AS (SELECT coin_id, day, lead(open) OVER (PARTITION BY coin_id ORDER BY day) / open - 1 AS ret FROM o),
+h AS (SELECT r.*, coalesce(sign(e.avg_sentiment), 0) AS pos
+      FROM r LEFT JOIN ({ASSET_NEWS_SENTIMENT_SQL}) e ON e.coin_id = r.coin_id AND e.calc_date = r.day - 1 WHERE ret IS NOT NULL),
+d AS (SELECT day AS calc_date, count(*) FILTER (WHERE pos > 0) AS n_long, count(*) FILTER (WHERE pos < 0) AS n_short,
+             coalesce(avg(pos * ret) FILTER (WHERE pos <> 0), 0) AS ret, avg(ret) AS hold_ret FROM h GROUP BY day),
+e AS (SELECT *, product(1 + ret) OVER (ORDER BY calc_date) AS equity, product(1 + hold_ret) OVER (ORDER BY calc_date) AS hold_equity FROM d)
+SELECT *, equity / greatest(1, max(equity) OVER (ORDER BY calc_date)) - 1 AS drawdown FROM e
+"""
+
+HOURLY_MARKET_PANEL_SQL = f"""
+WITH {_MENTIONS.strip()},
+q AS (SELECT coin_id, "timestamp" AS ts, price_usd FROM ({DEDUPE_QUOTES_SQL}) WHERE price_usd > 0 AND "timestamp" IS NOT NULL),
+h AS (SELECT coin_id, unnest(generate_series(time_bucket(INTERVAL 1 HOUR, min(ts)), time_bucket(INTERVAL 1 HOUR, max(ts)), INTERVAL 1 HOUR)) AS hour
+      FROM q GROUP BY coin_id),
+e AS (SELECT *, hour + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND AS last FROM h),
+p AS (SELECT e.coin_id, hour, price_usd, (epoch_us(hour) + 3600e6 - epoch_us(ts)) / 60e6 AS age_minutes
+      FROM e ASOF JOIN q ON q.coin_id = e.coin_id AND e.last >= q.ts),
+r AS (SELECT *, price_usd / lag(price_usd) OVER w - 1 AS step, price_usd / lag(price_usd, 24) OVER w - 1 AS ret_24h,
+             lead(price_usd, 24) OVER w / price_usd - 1 AS next_24h
+      FROM p WINDOW w AS (PARTITION BY coin_id ORDER BY hour)),
+v AS (SELECT *, CASE WHEN count(step) OVER w = 24 THEN stddev_samp(step) OVER w END AS volatility
+      FROM r WINDOW w AS (PARTITION BY coin_id ORDER BY hour ROWS 23 PRECEDING)),
+n AS (SELECT h.coin_id, h.hour, count(*) AS n_news, avg(CAST(sentiment_score AS DOUBLE)) AS avg_sentiment
+      FROM h JOIN m ON m.coin_id = h.coin_id AND m."timestamp" >= h.hour - INTERVAL 23 HOUR AND m."timestamp" < h.hour + INTERVAL 1 HOUR
+      GROUP BY ALL)
+SELECT v.coin_id, v.hour, price_usd, age_minutes, ret_24h, next_24h, volatility, coalesce(n_news, 0) AS n_news,
+       coalesce(avg_sentiment, 0) AS avg_sentiment
+FROM v LEFT JOIN n ON n.coin_id = v.coin_id AND n.hour = v.hour
+"""

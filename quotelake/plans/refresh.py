@@ -23,12 +23,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quotelake import schemas
 from quotelake.functions import json as J
 from quotelake.operators import headlines as H
 from quotelake.operators import metrics as M
 from quotelake.operators import polls as P
 from quotelake.operators import quotes as Q
+from quotelake.operators.feed import trace_metrics
 from quotelake.operators.polarity import Scorer
 from quotelake.plans.gold import publish_gold
 from quotelake.plans.ingest import land_headline_records, land_polls
@@ -120,9 +123,12 @@ class LakeRefresh:
                             F.lit(processed_at).cast("timestamp").alias("processed_at"))
         sinks.replace_table(out, self.silver_news)
 
+    def _silver(self, path: str, schema: T.StructType) -> DataFrame:
+        """A silver table; empty if nothing has ever been landed for it."""
+        return self.spark.read.parquet(path) if sinks.path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
     def build_gold(self) -> None:
-        quotes = self.spark.read.parquet(self.silver_quotes)
-        news = self.spark.read.parquet(self.silver_news)
+        quotes, news = self._silver(self.silver_quotes, schemas.SILVER_QUOTES), self._silver(self.silver_news, schemas.SILVER_HEADLINES)
         publish_gold(M.gold_metrics(quotes, news), self.gold)
 
     def run(self, polls: DataFrame, pages: DataFrame, lexicon: DataFrame,
@@ -184,3 +190,25 @@ def restart_refresh_after_stop(spark: SparkSession, data_dir: str, lake_dir: str
             pass
     lake.run(*inputs)
     return M.presentation_order(lake.run(*inputs))
+
+
+def refresh_after_new_arrivals(spark: SparkSession, data_dir: str, cut: str = "2025-04-01 00:00:00", lake_dir: str | None = None) -> DataFrame:
+    """Refreshes a lake with what arrived before ``cut`` (UTC), then again with all; tells which gold rows that added or revised."""
+    ensure_utc(spark)
+    lake = LakeRefresh(spark, lake_dir or run_dir(spark, "lake"))
+    polls, pages, lexicon = _inputs(spark, data_dir)
+    until = F.to_utc_timestamp(F.lit(cut), "UTC")
+    first = lake.run(polls.where(F.col("ingested_at") < until), pages.where(F.col("fetched_at") < until), lexicon)
+    # The second run replaces the gold table, so the first one's rows are kept beside it.
+    sinks.replace_table(first, f"{lake.lake}/gold_before")
+    key, values = F.struct("calc_date", "coin_id"), F.struct(*M.GOLD_COLUMNS[2:])
+    before = spark.read.parquet(f"{lake.lake}/gold_before").select(key.alias("key"), values.alias("before"))
+    after = lake.run(polls, pages, lexicon).withColumn("key", key)
+    change = F.when(F.col("before").isNull(), "added").when(values.eqNullSafe(F.col("before")), "unchanged").otherwise("revised")
+    return after.join(before, after["key"].eqNullSafe(before["key"]), "left").select(*M.GOLD_COLUMNS, change.alias("change"))
+
+
+def trace_metrics_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price polls and news pages behind every gold row of a refresh."""
+    polls, pages, _ = _inputs(spark, data_dir)
+    return trace_metrics(polls, H.harvest(pages))

@@ -74,8 +74,22 @@ def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.source_reliability(_returns(spark, data_dir), scored)
 
 
-def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How assets move against the market in the days around good and bad news about them."""
+def _quotes_and_news(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     ticks = tables.quote_ticks(spark, data_dir)
     scored = scored_headline_rows(tables.raw_headlines(spark, data_dir), tables.lexicon(spark, data_dir))
-    return E.event_study(Q.dedupe_quotes(ticks), scored, ticks.select("coin_id"))
+    return Q.dedupe_quotes(ticks), scored, ticks.select("coin_id")
+
+
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How assets move against the market in the days around good and bad news about them."""
+    return E.event_study(*_quotes_and_news(spark, data_dir))
+
+
+def sentiment_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading on yesterday's news, day by day, beside holding everything."""
+    return E.backtest(*_quotes_and_news(spark, data_dir))
+
+
+def hourly_market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless hourly table of prices, returns, volatility and recent news per asset."""
+    return E.hourly_panel(*_quotes_and_news(spark, data_dir))

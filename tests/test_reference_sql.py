@@ -70,6 +70,9 @@ CASES = {
     "explain_price_moves": (news.explain_price_moves, R.EXPLAIN_PRICE_MOVES_SQL),
     "news_event_study": (research.news_event_study, R.NEWS_EVENT_STUDY_SQL),
     "market_index": (market.market_index, R.MARKET_INDEX_SQL),
+    "who_reports_first": (news.who_reports_first, R.WHO_REPORTS_FIRST_SQL),
+    "sentiment_portfolio_backtest": (research.sentiment_portfolio_backtest, R.SENTIMENT_PORTFOLIO_BACKTEST_SQL),
+    "hourly_market_panel": (research.hourly_market_panel, R.HOURLY_MARKET_PANEL_SQL),
     "quote_coverage_by_request": (quality.quote_coverage_by_request, R.QUOTE_COVERAGE_BY_REQUEST_SQL),
 }
 

@@ -82,3 +82,33 @@ def test_landing_and_compaction_reruns_add_nothing(spark):
     once = ingest.flatten_market_files(spark, folder, out_path=f"{base}/compact").count()
     twice = ingest.flatten_market_files(spark, folder, out_path=f"{base}/compact").count()
     assert once == twice > 0
+
+
+def test_arrivals_after_a_refresh_are_reported(spark):
+    folder = scale_dir(SOURCE)
+    lake = tempfile.mkdtemp(prefix="quotelake-lake-")
+    rows = refresh.refresh_after_new_arrivals(spark, folder, lake_dir=lake).collect()
+    assert not same(spark.createDataFrame([r[:6] for r in rows], expected_gold(spark, folder).schema), expected_gold(spark, folder))
+    cut = F.lit("2025-04-01").cast("timestamp")
+    polls, pages = tables.price_polls(spark, folder), tables.news_pages(spark, folder)
+    early = refresh.LakeRefresh(spark, tempfile.mkdtemp(prefix="quotelake-lake-")).run(
+        polls.where(F.col("ingested_at") < cut), pages.where(F.col("fetched_at") < cut), tables.lexicon(spark, folder))
+    before = {r[:2]: r[2:] for r in early.collect()}
+    for r in rows:
+        old = before.pop(r[:2], None)
+        assert r.change == ("added" if old is None else "unchanged" if old == r[2:6] else "revised")
+    assert not before and {"added", "unchanged"} <= {r.change for r in rows}
+
+
+def test_metrics_are_traced_to_the_polls_and_pages_that_give_them(spark):
+    folder = scale_dir(SOURCE)
+    polls, pages, lexicon = tables.price_polls(spark, folder), tables.news_pages(spark, folder), tables.lexicon(spark, folder)
+    traced = refresh.trace_metrics_to_sources(spark, folder).collect()
+    gold = {r[:2]: tuple(r) for r in expected_gold(spark, folder).collect()}
+    assert {r[:2] for r in traced} == gold.keys() and all(r.poll_ids for r in traced)
+    assert any(r.superseded_poll_ids for r in traced) and any(r.page_ids for r in traced)
+    for r in sorted(traced, key=lambda r: -len(r.page_ids) - len(r.superseded_poll_ids))[:2]:
+        # A refresh of these sources alone gives the same row.
+        alone = refresh.LakeRefresh(spark, tempfile.mkdtemp(prefix="quotelake-lake-")).run(
+            polls.where(F.col("poll_id").isin(r.poll_ids)), pages.where(F.col("page_id").isin(r.page_ids)), lexicon)
+        assert gold[r[:2]] in [tuple(x) for x in alone.collect()]
