@@ -7,9 +7,7 @@ n - ceil(t*n) + 1 tokens of each. Only pairs sharing such a rare prefix token, a
 compatible sizes, are compared; each candidate is produced once, at its first shared
 prefix token, so no distinct pass is needed. All bounds use integer arithmetic.
 
-Threads are the connected components of the similarity graph, found by propagating the
-smallest label along edges until nothing changes, with the labels checkpointed to the
-shared folder each round so the plan stays small and restarts are cheap.
+Threads are the connected components of the similarity graph (see ``operators.components``).
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import normalize_title, word_tokens
+from quotelake.operators.components import connected_components
 from quotelake.session import cut_lineage
 
 
@@ -30,14 +29,12 @@ def thread_nodes(records: DataFrame, min_tokens: int = 3) -> DataFrame:
 
 
 def similar_pairs(nodes: DataFrame, num: int = 3, den: int = 5) -> DataFrame:
-    """(a, b) with a < b and Jaccard(toks_a, toks_b) >= num/den, exactly.
+    """(a, b): all pairs with Jaccard(toks_a, toks_b) >= num/den, each once.
 
-    Join conditions, all on scalar columns, reject most candidates before any array work:
-    sizes must satisfy num * larger <= den * smaller, and the positional bound must hold
-    at the shared token (at positions i and j, at most 1 + min(n_a-1-i, n_b-1-j) tokens
-    can be shared from there on, and Jaccard >= t needs an overlap of at least
-    t / (1 + t) * (n_a + n_b)). The bound is exact at a pair's first shared token, the
-    only occurrence kept.
+    Two bounds reject most candidates before any array work. At positions i and j of the first
+    shared token, at most 1 + min(n_a-1-i, n_b-1-j) tokens can be shared, and the similarity needs
+    an overlap of at least t / (1 + t) * (n_a + n_b). And each token that only one set has flips a
+    bit of its signature, so signatures of similar sets differ in few bits.
     """
     pairs = nodes.select("norm", F.explode("toks").alias("tok"))
     freq = pairs.groupBy("tok").agg(F.count("*").alias("df"))
@@ -47,70 +44,36 @@ def similar_pairs(nodes: DataFrame, num: int = 3, den: int = 5) -> DataFrame:
     n = F.size("_o")
     need = (F.lit(num) * n + F.lit(den - 1)) / F.lit(den)
     prefix_len = n - F.floor(need).cast("int") + 1
-    sets = ordered.select(
-        "norm", n.alias("n"), "_o",
-        F.transform("_o", lambda x: x["tok"]).alias("toks"),
-        F.transform(F.slice("_o", F.lit(1), prefix_len), lambda x: x["tok"]).alias("prefix"),
-        F.slice("_o", F.lit(1), prefix_len).alias("_p"),
-    )
-    # Explode the plain prefix slice (no lambda under the generator).
-    keyed = sets.select("norm", "n", F.posexplode("_p").alias("pos", "_pe")).select(
-        "norm", "n", "pos", F.col("_pe.tok").alias("ptok"))
-    left = keyed.select(*[F.col(c).alias(f"a_{c}") for c in ("norm", "n", "pos", "ptok")])
-    right = keyed.select(*[F.col(c).alias(f"b_{c}") for c in ("norm", "n", "pos", "ptok")])
+    sets = cut_lineage(ordered.select("norm", n.alias("n"), F.col("_o.tok").alias("toks"), prefix_len.alias("len"), F.expr(
+        "aggregate(_o.tok, 0L, (bits, t) -> bits ^ shiftleft(1L, hash(t) & 63))").alias("bits")))
+    keyed = sets.select("norm", "n", "bits", F.posexplode(F.slice("toks", F.lit(1), F.col("len"))).alias("pos", "ptok"))
+    # A frequent word's sets are parted by size: each looks for partners of its own size and of the smaller ones it can match.
+    smaller = F.sequence(F.ceil(F.lit(num) * F.col("n") / F.lit(den)).cast("int"), F.col("n"))
+    left = keyed.select(*[F.col(c).alias(f"a_{c}") for c in ("norm", "n", "bits", "pos")], "ptok", F.explode(smaller).alias("size"))
+    right = keyed.select(*[F.col(c).alias(f"b_{c}") for c in ("norm", "n", "bits", "pos")], "ptok", F.col("n").alias("size"))
     a_n, b_n = F.col("a_n"), F.col("b_n")
-    sizes_ok = F.lit(num) * F.greatest(a_n, b_n) <= F.lit(den) * F.least(a_n, b_n)
     reach = F.lit(1) + F.least(a_n - F.lit(1) - F.col("a_pos"), b_n - F.lit(1) - F.col("b_pos"))
     position_ok = F.lit(num + den) * reach >= F.lit(num) * (a_n + b_n)
-    cand = left.join(
-        right,
-        (F.col("a_ptok") == F.col("b_ptok")) & (F.col("a_norm") < F.col("b_norm")) & sizes_ok & position_ok,
-    ).select("a_norm", "b_norm", "a_ptok")
-    full = sets.select("norm", "n", "toks", "prefix")
-    cand = cand.join(full.select(*[F.col(c).alias(f"a_{c}") for c in full.columns]), "a_norm")
-    cand = cand.join(full.select(*[F.col(c).alias(f"b_{c}") for c in full.columns]), "b_norm")
-    first_shared = F.element_at(F.array_intersect("a_prefix", "b_prefix"), 1) == F.col("a_ptok")
-    inter = F.size(F.array_intersect("a_toks", "b_toks"))
+    bits_ok = F.lit(num + den) * F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= F.lit(den - num) * (a_n + b_n)
+    once = (a_n > b_n) | (F.col("a_norm") < F.col("b_norm"))
+    cand = left.join(right, ["ptok", "size"]).where(once & position_ok & bits_ok).select("a_norm", "b_norm", "ptok")
+    for side in "ab":
+        cand = cand.join(sets.select(*[F.col(c).alias(f"{side}_{c}") for c in ("norm", "n", "toks")]), f"{side}_norm")
+    shared = F.array_intersect("a_toks", "b_toks")  # in the common order, so a pair's first shared word comes first
+    inter = F.size(shared)
     union = F.col("a_n") + F.col("b_n") - inter
-    return cand.where(first_shared & (F.lit(den) * inter >= F.lit(num) * union)).select(
+    return cand.where((shared[0] == F.col("ptok")) & (F.lit(den) * inter >= F.lit(num) * union)).select(
         F.col("a_norm").alias("a"), F.col("b_norm").alias("b")
     )
 
 
-def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label): label is the smallest node of the node's connected component.
-
-    Each round every node takes the smallest label among itself and its neighbours, then
-    jumps to its label's label (pointer jumping), which shortens label chains
-    geometrically; rounds repeat until no label changes. Labels never leave a component
-    and only decrease, so the fixpoint is each component's minimum. Each round's labels
-    are checkpointed to the shared folder, so a lost executor recomputes one round.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = cut_lineage(both)
-    labels = cut_lineage(vertices.select(F.col("norm").alias("node"), F.col("norm").alias("label")))
-    while True:
-        offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = step.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = step.join(hop, step["label"] == hop["_via"]).select(
-            "node", F.least("label", "_via_label").alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") < F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-
-
 def story_threads(records: DataFrame, num: int = 3, den: int = 5, min_tokens: int = 3) -> DataFrame:
-    nodes = cut_lineage(thread_nodes(records, min_tokens))
-    labels = components(nodes, similar_pairs(nodes, num, den))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("thread_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("norm"), F.col("label").alias("thread_id"), "thread_size"
-    )
+    """(norm, thread_id, thread_size): each title's thread, named after the thread's smallest title."""
+    nodes = cut_lineage(thread_nodes(records, min_tokens).withColumn("toks", F.array_sort("toks")))
+    # Titles with equal word sets are one thread from the start; one of them looks for links.
+    first = nodes.groupBy("toks").agg(F.min("norm").alias("norm"))
+    groups = connected_components(similar_pairs(first.select("norm", "toks"), num, den))
+    named = first.join(groups, first["norm"] == groups["node"], "left").select("toks", F.coalesce("component", "norm").alias("thread_id"))
+    labels = cut_lineage(nodes.join(named, "toks").select("norm", "thread_id"))
+    sizes = labels.groupBy("thread_id").agg(F.count("*").alias("thread_size"))
+    return labels.join(sizes, "thread_id").select("norm", "thread_id", "thread_size")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from quotelake.operators.threads import story_threads
 
 
@@ -28,3 +30,29 @@ def test_threads_on_built_rows(spark):
     assert got["completely unrelated market wrap headline"][1] == 1
     assert "two words" not in got
     assert len(got) == 7 - 1
+
+
+def test_threads_on_random_titles(spark):
+    r = random.Random(8)
+    words = [w + x for w in ("coin", "rally", "bank", "fork", "mine", "fund") for x in "abcdefgh"]
+    titles = []
+    for _ in range(400):
+        old = r.choice(titles).split() if titles and r.random() < 0.6 else r.choices(words, k=r.choice([3, 5, 8, 12]))
+        titles.append(" ".join(r.sample([r.choice(words) if r.random() < 0.2 else w for w in old], len(old))))
+    sets = {t: frozenset(t.split()) for t in titles if len(set(t.split())) >= 3}
+    thread = {t: t for t in sets}
+
+    def root(t):
+        while thread[t] != t:
+            t = thread[t]
+        return t
+
+    for a in sets:
+        for b in sets:
+            if a < b and 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                x, y = sorted((root(a), root(b)))
+                thread[y] = x
+    got = {x.norm: (x.thread_id, x.thread_size) for x in story_threads(spark.createDataFrame([(t,) for t in titles], "title string")).collect()}
+    names = {t: root(t) for t in sets}
+    assert got == {t: (n, list(names.values()).count(n)) for t, n in names.items()}
+    assert 20 < len(set(names.values())) < len(sets) - 50
