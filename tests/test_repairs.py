@@ -1,11 +1,9 @@
-"""Input edges, landing fidelity, repeated refreshes and merges that die halfway."""
+"""Input edges, landing fidelity and repeated refreshes."""
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from quotelake.functions import json as J
