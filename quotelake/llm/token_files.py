@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.worker_cache import worker_cache
 from quotelake.session import run_dir
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 600_000
+LONGEST_CACHED = 64
 SCHEMA = "doc_id long, ids array<int>"
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -40,6 +41,10 @@ class WordEncoder:
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
     WHITE = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    #: How the tokenizer cuts ASCII text before merging.
+    PIECES = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+""")
+    #: The vocabulary writes ASCII control characters and the space as characters from U+0100 on.
+    VISIBLE = {i: 0x100 + i for i in range(33)} | {127: 0x121}
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
@@ -47,7 +52,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.merge = self.tokenizer.model.tokenize
 
     def words(self, text: str | None) -> list[str]:
         """The text cut at every single space between two characters that aren't white space."""
@@ -58,26 +63,41 @@ class WordEncoder:
             c in text and (c + " " in text or " " + c in text) for c in self.WHITE)
         return self.CUT.split(text) if uneven else text.split(" ")
 
+    def ids(self, part: str, known: dict[str, bytes]) -> bytes:
+        """Ids of a part of a text that begins where the tokenizer cuts.
+
+        ASCII parts are cut here and each piece goes straight to the library's merging, which
+        costs a third of its full way through normalising, cutting and tracking offsets.
+        """
+        if not part.isascii():
+            return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        out = []
+        for piece in self.PIECES.findall(part):
+            # Words are known without the space before them; other pieces get one more.
+            key = piece[1:] if piece[0] == " " != piece[1:2] else " " + piece
+            found = known.get(key)
+            if found is None:
+                found = array("I", [t.id for t in self.merge(piece.translate(self.VISIBLE))]).tobytes()
+                if len(piece) <= LONGEST_CACHED:
+                    known[key] = found
+            out.append(found)
+        return b"".join(out)
+
     def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[list[bytes]]:
         """For each text the ids of its words; ``known`` remembers those of earlier words.
 
-        All words but a text's first are looked up without the space before them.
+        All words but a text's first are looked up without the space before them. Long words,
+        such as whole texts in scripts without spaces, are forgotten after the call.
         """
         cut = [self.words(t) for t in texts]
         new = set().union(*(words[1:] for words in cut)).difference(known)
-        plain = [w for w in new if "\n" not in w]
-        for at in range(0, len(plain), 500):
-            # A line feed before a space is a token of its own, so one call can encode many words.
-            part = plain[at:at + 500]
-            ids = np.array(self.tokenizer.encode(" " + "\n ".join(part) + "\n", add_special_tokens=False).ids, "<u4")
-            data, ends, start = ids.tobytes(), np.flatnonzero(ids == self.line_feed).tolist(), 0
-            for word, end in zip(part, ends):
-                known[word] = data[4 * start:4 * end]
-                start = end + 1
-        for word in new.difference(plain):
-            known[word] = array("I", self.tokenizer.encode(" " + word, add_special_tokens=False).ids).tobytes()
-        first = self.tokenizer.encode_batch_fast([words[0] if words else "" for words in cut], add_special_tokens=False)
-        return [[array("I", e.ids).tobytes(), *map(known.__getitem__, words[1:])] for e, words in zip(first, cut)]
+        for word in new:
+            known[word] = self.ids(" " + word, known)
+        out = [[self.ids(words[0], known), *map(known.__getitem__, words[1:])] if words else [] for words in cut]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del known[word]
+        return out
 
 
 def read_tokenizer(tokenizer_dir: str | None) -> str:
@@ -102,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         for b in batches:
             texts, ids = b.column("text"), b.column("doc_id")
             for at in range(0, len(texts), 1000):
-                rows = encoder.encode(texts[at:at + 1000].to_pylist(), worker_cache("word-ids", MAX_CACHED_WORDS))
+                rows = encoder.encode(texts[at:at + 1000].to_pylist(), worker_cache("word-ids", MAX_CACHED_WORDS, MAX_CACHED_WORDS // 2))
                 data = [b"".join(r) + end for r in rows]
                 offsets = np.concatenate([[0], np.cumsum([len(d) // 4 for d in data])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(data), "<i4")))

@@ -141,6 +141,17 @@ def test_perfect_hash_fills_every_slot():
     assert [table.candidate(k) for k in keys] == list(range(1000))
 
 
+def test_words_encoded_one_by_one_give_the_ids_of_the_whole_text():
+    encoder = token_files.WordEncoder(token_files.read_tokenizer(None))
+    draw, letters = random.Random(5), "ab'stmdlre  \n\t\r\x0b\x1c\x7f\x0001,.é\u3000\xa0漢"  # made-up odd texts
+    texts = ["".join(draw.choices(letters, k=draw.randrange(40))) for _ in range(5000)] + ["x" * 5000 + " y", None]
+    known = {}
+    found = [b"".join(words) for words in encoder.encode(texts, known)]
+    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert found == [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in whole]
+    assert max(map(len, known)) <= token_files.LONGEST_CACHED + 1
+
+
 def test_token_files_hold_what_the_library_encodes(spark, scratch):
     from tokenizers import Tokenizer
 
