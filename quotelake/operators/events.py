@@ -44,11 +44,17 @@ def explain_moves(quotes: DataFrame, scored: DataFrame, asset_ids: DataFrame, k:
         "avg_sentiment", F.coalesce("titles", F.array().cast("array<string>")).alias("titles"))
 
 
-def abnormal_returns(quotes: DataFrame) -> DataFrame:
-    """(coin_id, calc_date, abnormal): the return from the day before's last price, less all assets' mean that day."""
+def close_returns(quotes: DataFrame) -> DataFrame:
+    """(coin_id, calc_date, ret): the return from the last price of the calendar day before, where both days have one."""
     closes = _closes(quotes, "calc_date", utc_date)
     before = closes.select("coin_id", F.date_add("calc_date", 1).alias("calc_date"), F.col("close").alias("prev_close"))
-    returns = closes.join(before, ["coin_id", "calc_date"]).withColumn("ret", F.col("close") / F.col("prev_close") - 1)
+    return closes.join(before, ["coin_id", "calc_date"]).select(
+        "coin_id", "calc_date", (F.col("close") / F.col("prev_close") - 1).alias("ret"))
+
+
+def abnormal_returns(quotes: DataFrame) -> DataFrame:
+    """(coin_id, calc_date, abnormal): the return from the day before's last price, less all assets' mean that day."""
+    returns = close_returns(quotes)
     market = returns.groupBy("calc_date").agg(F.avg("ret").alias("market"))
     return returns.join(market, "calc_date").select("coin_id", "calc_date", (F.col("ret") - F.col("market")).alias("abnormal"))
 

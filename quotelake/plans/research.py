@@ -93,3 +93,9 @@ def sentiment_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFram
 def hourly_market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless hourly table of prices, returns, volatility and recent news per asset."""
     return E.hourly_panel(*_quotes_and_news(spark, data_dir))
+
+
+def news_forecast_gain(spark: SparkSession, data_dir: str, min_cases: int = 30) -> DataFrame:
+    """Whether news improves forecasts of the next daily return: errors with and without sentiment, from past days only."""
+    returns = E.close_returns(Q.dedupe_quotes(tables.quote_ticks(spark, data_dir)))
+    return RS.forecast_gain(RS.forecasts(returns, _daily_news(spark, data_dir), min_cases))

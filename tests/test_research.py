@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
-from quotelake.plans import gold, market, research
+from quotelake.operators import events
+from quotelake.plans import gold, market, research, silver
 from tests.conftest import scale_dir
 
 SOURCE = "sf0.01"
@@ -111,3 +114,27 @@ def test_source_reliability(spark):
         assert r.n_pairs == len(g)
         if len(g) >= 3 and g.ret.nunique() > 1 and g.sentiment_score.nunique() > 1:
             assert r.corr == pytest.approx(np.corrcoef(g.ret, g.sentiment_score)[0, 1], abs=1e-6)
+
+
+def test_forecast_gain_equals_a_fit_per_day(spark):
+    folder = scale_dir(SOURCE)
+    sent = gold.daily_sentiment(spark, folder).toPandas().dropna(subset=["calc_date"])
+    tone = dict(zip(sent.calc_date, sent.avg_sentiment))
+    returns = events.close_returns(silver.dedupe_quotes(spark, folder)).toPandas()
+    errors = {}
+    for coin, g in returns.groupby("coin_id"):
+        ret = dict(zip(g.calc_date, g.ret))
+        cases = [(1.0, ret[d], tone.get(d, 0.0), ret[d + timedelta(1)]) for d in sorted(ret) if d + timedelta(1) in ret]
+        for i in range(30, len(cases)):
+            past, now = np.array(cases[:i]), np.array(cases[i])
+            fits = [np.linalg.lstsq(past[:, :k], past[:, 3], rcond=None) for k in (3, 2)]
+            if fits[0][2] == 3 and fits[1][2] == 2:
+                for key in (coin, None):
+                    errors.setdefault(key, []).append([(now[:k] @ f[0] - now[3]) ** 2 for k, f in zip((3, 2), fits)])
+    got = {r.coin_id: r for r in research.news_forecast_gain(spark, folder).collect()}
+    assert got.keys() == errors.keys() and len(got) > 1
+    for coin, e in errors.items():
+        news, plain = np.mean(e, axis=0)
+        r = got[coin]
+        assert r.n_forecasts == len(e)
+        assert (r.mse_news, r.mse_plain, r.gain) == pytest.approx((news, plain, 1 - news / plain), rel=1e-6)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.plans import gold, silver
 from quotelake.sources import tables
+from quotelake.streaming import alarms as stream_alarms
 from quotelake.streaming import gold as stream_gold
 from quotelake.streaming import silver as stream_silver
 from quotelake.streaming import watermark as stream_watermark
@@ -91,3 +92,21 @@ def test_watermark_stream_closes_days(spark):
         assert r.calc_date in batch
         assert r.news_volume <= batch[r.calc_date].news_volume
         assert -1.0 <= r.avg_sentiment <= 1.0
+
+
+def test_alarms_of_shuffled_polls_with_restart_equal_one_pass_in_order(spark):
+    dst, staged = arrival_copy(spark, ["price_polls"], parts=3, first=1)
+    lake = tempfile.mkdtemp(prefix="quotelake-lake-")
+    stream_alarms.stream_price_alarms(spark, dst, lake_dir=lake, max_files=1)
+    release_rest(dst, staged, 1)
+    got = stream_alarms.stream_price_alarms(spark, dst, lake_dir=lake, max_files=1)
+    polls = tables.price_polls(spark, scale_dir(SOURCE))
+    quotes = stream_silver.latest_quotes(stream_silver.poll_quotes(polls)).where("timestamp IS NOT NULL AND price_usd > 0")
+    want, base = [], {}
+    for q in quotes.orderBy("timestamp").collect():
+        at, price = base.setdefault(q.coin_id, (q.timestamp, q.price_usd))
+        if abs(q.price_usd / price - 1) >= 0.05:
+            want.append((q.coin_id, q.timestamp, q.price_usd, at, price, q.price_usd / price - 1))
+            base[q.coin_id] = (q.timestamp, q.price_usd)
+    assert len(want) > 50
+    assert sorted(map(tuple, got.collect())) == sorted(want)
