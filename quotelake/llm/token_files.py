@@ -87,16 +87,18 @@ class WordEncoder:
         """For each text the ids of its words; ``known`` remembers those of earlier words.
 
         All words but a text's first are looked up without the space before them. Long words,
-        such as whole texts in scripts without spaces, are forgotten after the call.
+        such as whole texts in scripts without spaces, aren't remembered.
         """
-        cut = [self.words(t) for t in texts]
-        new = set().union(*(words[1:] for words in cut)).difference(known)
-        for word in new:
-            known[word] = self.ids(" " + word, known)
-        out = [[self.ids(words[0], known), *map(known.__getitem__, words[1:])] if words else [] for words in cut]
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del known[word]
+        def spaced(word: str) -> bytes:
+            found = self.ids(" " + word, known)
+            if len(word) <= LONGEST_CACHED:
+                known[word] = found
+            return found
+
+        get, out = known.get, []
+        for text in texts:
+            first, *others = self.words(text) or [""]
+            out.append([self.ids(first, known), *[get(w) or spaced(w) for w in others]])  # no word is without ids
         return out
 
 
