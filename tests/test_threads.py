@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from quotelake.operators.threads import story_threads
+from pyspark.sql import functions as F
+
+from quotelake.operators.threads import story_threads, subset_links
 
 
 def test_threads_on_built_rows(spark):
@@ -39,6 +41,10 @@ def test_threads_on_random_titles(spark):
     for _ in range(400):
         old = r.choice(titles).split() if titles and r.random() < 0.6 else r.choices(words, k=r.choice([3, 5, 8, 12]))
         titles.append(" ".join(r.sample([r.choice(words) if r.random() < 0.2 else w for w in old], len(old))))
+    check_threads(spark, titles)
+
+
+def check_threads(spark, titles):
     sets = {t: frozenset(t.split()) for t in titles if len(set(t.split())) >= 3}
     thread = {t: t for t in sets}
 
@@ -56,3 +62,23 @@ def test_threads_on_random_titles(spark):
     names = {t: root(t) for t in sets}
     assert got == {t: (n, list(names.values()).count(n)) for t, n in names.items()}
     assert 20 < len(set(names.values())) < len(sets) - 50
+
+
+def test_threads_of_long_and_short_titles(spark):
+    r = random.Random(5)
+    words = [a + b for a in "abcdefghij" for b in "klmnopq"]
+    titles = []
+    for _ in range(300):
+        old = r.choice(titles).split() if titles and r.random() < 0.7 else r.sample(words, r.choice([8, 11, 13, 16, 22]))
+        # Words change, come and go, so that threads hold sets on both sides of the longest listed size.
+        titles.append(" ".join([r.choice(words) if r.random() < 0.15 else w for w in old if r.random() < 0.95] + r.sample(words, r.randrange(3))))
+    check_threads(spark, titles)
+
+
+def test_links_grow_with_titles_not_with_pairs(spark):
+    rows = [(i, ["this", "week", "markets", "are", "very", f"coin{i}"]) for i in range(400)]  # all 79,800 pairs are similar
+    sets = spark.createDataFrame(rows, "node long, toks array<string>").select(
+        "node", F.transform("toks", lambda t: F.xxhash64(t)).alias("words"))
+    links = subset_links(sets, 3, 5).collect()
+    assert {r.a for r in links} == set(range(1, 400)) and {r.b for r in links} == {0}
+    assert len(links) < 10 * len(rows)
