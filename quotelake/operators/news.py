@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.text import mention_tokens, word_tokens
 from quotelake.functions.times import utc_date
 from quotelake.operators.metrics import exact_mean_rounded
+from quotelake.session import cut_lineage
 
 DAY_MICROS = 86_400_000_000
 
@@ -155,8 +156,9 @@ def _as_of_after(events: DataFrame, quotes: DataFrame, start_micros: int, end_mi
         q.select("coin_id", "calc_date", F.col("q_ts").alias("_t"), F.lit(1).alias("_kind"),
                  F.lit(None).cast(stream.schema["_ev"].dataType).alias("_ev"), F.struct("q_ts", "q_price").alias("_q"))
     )
-    w = Window.partitionBy("coin_id", "calc_date").orderBy("_t", "_kind").rowsBetween(0, Window.unboundedFollowing)
-    same_day = stream.withColumn("_next", F.first("_q", ignorenulls=True).over(w)).where(F.col("_kind") == 0)
+    # Backwards in time, so that the nearest quote is carried along; looking ahead would read the rest of the day for every row.
+    w = Window.partitionBy("coin_id", "calc_date").orderBy(F.desc("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
+    same_day = stream.withColumn("_next", F.last("_q", ignorenulls=True).over(w)).where(F.col("_kind") == 0)
     next_first = q.groupBy("coin_id", "calc_date").agg(F.min_by(F.struct("q_ts", "q_price"), "q_ts").alias("_nf"))
     next_first = next_first.select("coin_id", F.date_sub("calc_date", 1).alias("calc_date"), "_nf")
     joined = same_day.join(next_first, ["coin_id", "calc_date"], "left")
@@ -166,22 +168,31 @@ def _as_of_after(events: DataFrame, quotes: DataFrame, start_micros: int, end_mi
     return joined.select("coin_id", "_ev.*", chosen["q_ts"].alias("after_time"), chosen["q_price"].alias("after_price")).drop("_from")
 
 
-def asof_price(scored: DataFrame, quotes: DataFrame, asset_ids: DataFrame) -> DataFrame:
-    """Each (headline, mentioned asset) with the asset's latest priced quote within 24 hours before it."""
+def _priced(quotes: DataFrame) -> DataFrame:
+    """The timed quotes with a price, stored because each lookup reads them twice."""
+    priced = quotes.where(F.col("timestamp").isNotNull() & F.col("price_usd").isNotNull())
+    return cut_lineage(priced.select("coin_id", "timestamp", "price_usd"))
+
+
+def _asof_price(scored: DataFrame, priced: DataFrame, asset_ids: DataFrame) -> DataFrame:
     events = mentions(scored, asset_ids).select(
         "title", F.col("timestamp").alias("ts"), "coin_id", "sentiment_score"
     )
-    priced_quotes = quotes.where(F.col("timestamp").isNotNull() & F.col("price_usd").isNotNull())
-    res = _as_of_before(events, priced_quotes, DAY_MICROS)
+    res = _as_of_before(events, priced, DAY_MICROS)
     return res.select("title", "ts", "coin_id", "quote_time", "price_usd", "sentiment_score")
 
 
+def asof_price(scored: DataFrame, quotes: DataFrame, asset_ids: DataFrame) -> DataFrame:
+    """Each (headline, mentioned asset) with the asset's latest priced quote within 24 hours before it."""
+    return _asof_price(scored, _priced(quotes), asset_ids)
+
+
 def price_reaction(scored: DataFrame, quotes: DataFrame, asset_ids: DataFrame,
                    after_minutes: int = 60, until_minutes: int = 180) -> DataFrame:
     """As-of price at each mentioned headline and the first price 1 to 3 hours later."""
-    before = asof_price(scored, quotes, asset_ids)
-    priced_quotes = quotes.where(F.col("timestamp").isNotNull() & F.col("price_usd").isNotNull())
-    after = _as_of_after(before, priced_quotes, after_minutes * 60_000_000, until_minutes * 60_000_000)
+    priced = _priced(quotes)
+    before = _asof_price(scored, priced, asset_ids)
+    after = _as_of_after(before, priced, after_minutes * 60_000_000, until_minutes * 60_000_000)
     reaction = F.when(
         F.col("after_price").isNotNull() & (F.col("price_usd") > 0), F.col("after_price") / F.col("price_usd") - 1
     )

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 import regex
 
+from quotelake.operators.news import price_reaction
 from quotelake.plans import news, silver
 from quotelake.sources import tables
 from tests.conftest import scale_dir
@@ -73,3 +74,17 @@ def test_asof_and_reaction(spark):
         else:
             assert row.after_time == after.iloc[0].timestamp
             assert row.after_price == after.iloc[0].price_usd
+
+
+def test_lookups_carry_the_nearest_quote_along(spark, capsys):
+    at = dt.datetime(2025, 3, 1, 12)
+    scored = spark.createDataFrame([("aurelcoin rises", at, 0.5)], "title string, timestamp timestamp, sentiment_score float")
+    quotes = spark.createDataFrame(
+        [("aurelcoin", at + dt.timedelta(minutes=m), p) for m, p in ((-5, 2.0), (0, 4.0), (59, 9.0), (60, 5.0), (61, 6.0))],
+        "coin_id string, timestamp timestamp, price_usd double")
+    found = price_reaction(scored, quotes, quotes.select("coin_id"))
+    row = found.first()
+    assert (row.price_usd, row.after_price, row.reaction) == (4.0, 5.0, 0.25)
+    found.explain()
+    # A frame that ends with the day is read to its end again for each of the day's rows.
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
