@@ -6,8 +6,10 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.operators import events
+from quotelake.operators.models import learn_weights
 from quotelake.plans import gold, market, research, silver
 from tests.conftest import scale_dir
 
@@ -138,3 +140,19 @@ def test_forecast_gain_equals_a_fit_per_day(spark):
         r = got[coin]
         assert r.n_forecasts == len(e)
         assert (r.mse_news, r.mse_plain, r.gain) == pytest.approx((news, plain, 1 - news / plain), rel=1e-6)
+
+
+def test_lexicon_is_learned_from_one_pass_over_the_reactions(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def reaction(value):
+        computed.add(1)
+        return value
+
+    moves = [("markets soar", 0.2), ("markets slump", -0.2)] * 6
+    rows = spark.createDataFrame(moves, "title string, move double").select(
+        "title", F.udf(reaction, "double", useArrow=False).asNondeterministic()("move").alias("reaction"))
+    lexicon = spark.createDataFrame([("very", "intensifier", 1.5), ("soar", "polarity", 0.25)], "word string, kind string, weight double")
+    got = {r.word: (r.kind, r.weight, r.n_obs) for r in learn_weights(rows, lexicon).collect()}
+    assert got == {"soar": ("polarity", 0.5, 6), "slump": ("polarity", -0.5, 6), "very": ("intensifier", 1.5, None)}
+    assert computed.value == len(moves)
