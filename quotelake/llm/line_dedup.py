@@ -3,7 +3,7 @@
 Two lines match if the Jaccard similarity of their word sets is 0.8 or more. The join is
 exact (prefix filtering with a positional filter, as in PPJoin, WWW 2008): the words of every
 line are ordered from rare to common, so two matching lines must share one of the first few.
-Candidates meet on such a word; their lengths, the word's positions and a 64-bit signature of
+Candidates meet on such a word; their lengths, the word's positions and a 128-bit signature of
 each set bound the overlap they can still reach, and the survivors are verified.
 
 Copies don't pair up with each other. Equal word sets are collapsed before the join, so a line
@@ -34,6 +34,11 @@ SLOTS = 1 << 20
 SMALL = 3_000_000
 #: Line numbers are below this, so document id and line number make one ordered number.
 LINES = 1 << 31
+#: Document ids up to this size leave that number in 64 bits.
+IDS = 1 << 32
+#: What sizes and signatures of two sets must fulfil if the sets match.
+MAY_MATCH = """9 * (bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)) <= a.n + abs(b.n)
+    AND 5 * least(a.n, abs(b.n)) >= 4 * greatest(a.n, abs(b.n))"""
 
 
 def _beside(df: DataFrame, rows: int) -> DataFrame:
@@ -41,19 +46,28 @@ def _beside(df: DataFrame, rows: int) -> DataFrame:
 
 
 def _word_sets(docs: DataFrame) -> DataFrame:
-    """(first, words, exact): distinct word sets of the lines, and where each occurs first; ``exact`` is null for long ones."""
+    """(first, words, exact, low, high): distinct word sets of the lines, and where each occurs first; ``exact`` is null for long ones.
+
+    ``low`` and ``high`` are the signature: every word flips one of their bits, so sets differ in at least as many words as bits.
+    """
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
         F.rlike("content", F.lit(WORDED)))
-    place = F.col("id").cast("decimal(38,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
+    low, high = docs.agg(F.min("id"), F.max("id")).first()
+    # Comparing decimals takes several times as long.
+    kind = "long" if low is None or -IDS <= low and high < IDS else "decimal(38,0)"
+    place = (F.col("id").cast(kind) * F.lit(LINES) + F.col("line")).cast(kind)
     # Splitting at a plain space is much faster than at a pattern.
-    split = r"if(content rlike '[\\t\\x0B\\f\\r]', split(lower(content), '\\s'), split(lower(content), ' '))"
+    other = " OR ".join(f"contains(content, char({code}))" for code in (9, 11, 12, 13))
+    split = rf"if({other}, split(lower(content), '\\s'), split(lower(content), ' '))"
 
     def hashed(by):
         return F.expr(f"sort_array(array_distinct(transform(array_remove({split}, ''), w -> {by})))")
 
-    sets = lines.select("content", place.cast("decimal(38,0)").alias("place"), hashed("hash(w) & 2147483647").alias("words"))
+    sets = lines.select("content", place.alias("place"), hashed("hash(w) & 2147483647").alias("words"))
     short = F.when(F.size("words") <= SHORT, hashed("xxhash64(w)"))
-    return sets.select("place", "words", short.alias("exact")).groupBy("words", "exact").agg(F.min("place").alias("first"))
+    distinct = sets.select("place", "words", short.alias("exact")).groupBy("words", "exact").agg(F.min("place").alias("first"))
+    flipped = "aggregate(words, 0L, (bits, w) -> if(w & 64 = {}, bits ^ shiftleft(1L, w), bits))"
+    return distinct.select("first", "words", "exact", F.expr(flipped.format(0)).alias("low"), F.expr(flipped.format(64)).alias("high"))
 
 
 def _commonness(sets: DataFrame) -> Column:
@@ -72,11 +86,13 @@ def _near_earliest(sets: DataFrame) -> DataFrame:
     Words are hashes, so these are random words of a set, which near copies mostly share.
     """
     ends = F.array(F.slice("words", 1, 2), F.slice("words", -2, 2), F.slice("words", 3, 2))
-    keys = sets.where(F.size("words") > 1).select("id", "first", F.posexplode(ends).alias("end", "pair")).where(
-        F.size("pair") == 2).select("id", "first", "end", (F.shiftleft(F.col("pair")[0].cast("long"), 32) + F.col("pair")[1]).alias("pair"))
+    own = ["id", "first", F.size("words").alias("n"), "low", "high"]
+    keys = sets.where(F.size("words") > 1).select(*own, F.posexplode(ends).alias("end", "pair")).where(F.size("pair") == 2).withColumn(
+        "pair", F.shiftleft(F.col("pair")[0].cast("long"), 32) + F.col("pair")[1])
     earliest = keys.groupBy("end", "pair").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
-    met = keys.join(earliest, ["end", "pair"]).where("first > head").select(F.col("id").alias("a"), "head").distinct()
-    return met.join(sets.select(F.col("id").alias("b"), F.col("first").alias("head")), "head").select("a", "b")
+    met = keys.join(earliest, ["end", "pair"]).where("first > head").select("id", "n", "low", "high", "head").distinct()
+    a, b = met.alias("a"), sets.select(*own).alias("b")
+    return a.join(b, F.expr(f"a.head = b.first AND {MAY_MATCH}")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def _candidates(sets: DataFrame, gone: DataFrame) -> DataFrame:
@@ -84,19 +100,16 @@ def _candidates(sets: DataFrame, gone: DataFrame) -> DataFrame:
     # The table is read inside the lambda. Were it a column of the rows that are exploded, each would get a copy.
     # A set in ``gone`` has its size negated: it still removes later lines, but fails the length filter as ``a``.
     ranked = sets.join(gone.withColumn("gone", F.lit(True)), "id", "left").select(
-        "id", "first", "words", "gone", _commonness(sets).alias("common")).select(
-        "id", "first", F.expr("if(gone, -size(words), size(words))").alias("n"),
-        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))").alias("bits"), F.expr(f"""
+        "id", "first", "words", "low", "high", "gone", _commonness(sets).alias("common")).select(
+        "id", "first", F.expr("if(gone, -size(words), size(words))").alias("n"), "low", "high", F.expr(f"""
             slice(sort_array(transform(words, w -> coalesce(common[w & {SLOTS - 1}] | w, 0L))),
                   1, size(words) - cast(ceil(size(words) * 4 / 5) as int) + 1)""").alias("rare"))
     # No list is empty. A plain explode would first test that, and build each list twice.
-    posts = ranked.select("id", "first", "n", "bits", F.posexplode_outer("rare").alias("at", "word"))
+    posts = ranked.select("id", "first", "n", "low", "high", F.posexplode_outer("rare").alias("at", "word"))
     a, b = posts.alias("a"), posts.alias("b")
-    return a.join(b, F.expr("""
-        a.word = b.word AND a.first > b.first
-        AND 5 * least(a.n, abs(b.n)) >= 4 * greatest(a.n, abs(b.n))
-        AND 9 * least(a.n - a.at, abs(b.n) - b.at) >= 4 * (a.n + abs(b.n))
-        AND 9 * bit_count(a.bits ^ b.bits) <= a.n + abs(b.n)""")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    return a.join(b, F.expr(f"""
+        a.word = b.word AND {MAY_MATCH} AND a.first > b.first
+        AND 9 * least(a.n - a.at, abs(b.n) - b.at) >= 4 * (a.n + abs(b.n))""")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -119,7 +132,7 @@ def _matching(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
 def first_lines(docs: DataFrame) -> DataFrame:
     """(id, line): the lines of (id, text) that hold words, without an equal or matching line before them."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
-    _word_sets(docs).select(F.monotonically_increasing_id().alias("id"), "first", "words", "exact").write.parquet(f"{folder}/sets")
+    _word_sets(docs).select(F.monotonically_increasing_id().alias("id"), "*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     copies = _matching(_near_earliest(sets), sets, f"{folder}/copies")
     others = _matching(_candidates(sets, copies), sets, f"{folder}/others")

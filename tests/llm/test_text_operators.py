@@ -221,6 +221,20 @@ def test_different_short_lines_all_stay(spark):
     assert left.where("text = concat('item-', id) AND _ID = 'kept'").count() == 300_000
 
 
+def test_line_dedup_orders_ids_of_any_size(spark):
+    line = "one two three four five six seven eight nine ten"
+    docs = [(2**62, line), (-2**62, line + " eleven"), (7, line), (2**62 + 1, "another line")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {x.doc_id: x.text for x in line_dedup.dedupe_lines(df).collect()} == lines_left(docs)
+
+
+def test_long_lines_with_some_common_words_are_not_compared(spark):
+    r = random.Random(5)
+    docs = [(i, " ".join(r.sample([f"w{k}" for k in range(1000)], 150))) for i in range(60)]
+    sets = line_dedup._word_sets(spark.createDataFrame(docs, "id long, text string")).withColumn("id", F.col("first"))
+    assert line_dedup._candidates(sets, sets.select("id").limit(0)).count() == 0
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
